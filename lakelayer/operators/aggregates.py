@@ -77,10 +77,15 @@ def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     return ranked.drop("__rank")
 
 
-def high_water_mark(marks: DataFrame, col: str, floor: datetime = MARK_FLOOR) -> DataFrame:
-    """One row: the latest ``col`` of ``marks`` but never before ``floor``."""
+def high_water_mark(marks: DataFrame, col: str, floor: datetime = MARK_FLOOR,
+                    extra: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row: the latest ``col`` of ``marks`` but never before ``floor``.
+
+    ``extra`` adds further aggregates of the same pass, e.g. a file count.
+    """
     floor_lit = F.lit(floor).cast("timestamp")
-    return marks.agg(F.greatest(F.max(col), floor_lit).alias("mark"))
+    others = [expr.alias(name) for name, expr in (extra or {}).items()]
+    return marks.agg(F.greatest(F.max(col), floor_lit).alias("mark"), *others)
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str,

@@ -104,6 +104,15 @@ def _flatten_fields(dtype: T.StructType, prefix: list[str], sep: str) -> list[Co
     return out
 
 
-def flatten(df: DataFrame, sep: str = "_") -> DataFrame:
-    """Flatten every nested struct into ``parent<sep>child`` columns; lists stay whole."""
-    return df.select(*_flatten_fields(df.schema, [], sep))
+def flatten(df: DataFrame, sep: str = "_", scalars_first: bool = False) -> DataFrame:
+    """Flatten every nested struct into ``parent<sep>child`` columns; lists stay whole.
+
+    ``scalars_first`` lists top-level non-struct columns before the flattened
+    struct fields, the column order of a normalised JSON record.
+    """
+    if not scalars_first:
+        return df.select(*_flatten_fields(df.schema, [], sep))
+    plain = [f for f in df.schema.fields if not isinstance(f.dataType, T.StructType)]
+    nested = [f for f in df.schema.fields if isinstance(f.dataType, T.StructType)]
+    return df.select(*_flatten_fields(T.StructType(plain), [], sep),
+                     *_flatten_fields(T.StructType(nested), [], sep))

@@ -33,12 +33,15 @@ def exact_mean(total: Column, count: Column) -> Column:
 
 def period_averages(df: DataFrame, entity: str, measures: Sequence[str],
                     grains: Mapping[str, Sequence[str]],
-                    name: str = "{measure}_{grain}") -> DataFrame:
+                    name: str = "{measure}_{grain}", rows: DataFrame | None = None) -> DataFrame:
     """Attach ``name.format(measure=m, grain=g)`` = mean of ``m`` per entity and grain keys.
 
     ``grains`` maps a grain name to its calendar key columns, for instance
     ``{"daily": ["utc_year", "utc_month", "utc_day"], "monthly": [...], ...}``.
-    Keys of different grains need not nest.
+    Keys of different grains need not nest. The means are computed over
+    ``df`` and attached to ``rows`` (default ``df``), which must carry the
+    entity and key columns; pass deduplicated rows to keep duplicates'
+    weight in the means while emitting each distinct row once.
     """
     base_keys = [entity] + sorted({k for keys in grains.values() for k in keys},
                                   key=lambda k: [c for c in df.columns].index(k))
@@ -61,7 +64,8 @@ def period_averages(df: DataFrame, entity: str, measures: Sequence[str],
         return _null_safe_left(acc, grain_df, keys)
 
     averages = reduce(attach, per_grain, base.select(*base_keys))
-    return _null_safe_left(df, broadcast_if_small(averages), base_keys)
+    target = df if rows is None else rows
+    return _null_safe_left(target, broadcast_if_small(averages), base_keys)
 
 
 def _null_safe_left(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
