@@ -79,7 +79,8 @@ def air_time_dim(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, path, dim).orderBy(*air.CALENDAR)
 
 
-def _gold_fact(spark: SparkSession, gold: str) -> DataFrame:
+def gold_air_fact(spark: SparkSession, gold: str) -> DataFrame:
+    """The air fact table written under ``gold``."""
     like = air.air_fact(air.air_enriched(spark.createDataFrame([], AIR_SILVER)))
     return read_back(spark, f"{gold}/air_fact", like)
 
@@ -88,7 +89,7 @@ def air_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the air star schema from all readings; return the fact table."""
     gold = f"{start(spark, 'air-backfill')}/gold"
     incremental.air_backfill(spark, readings(spark, root), gold)
-    return _gold_fact(spark, gold)
+    return gold_air_fact(spark, gold)
 
 
 def air_incremental_load(spark: SparkSession, root: str, waves: int = 3) -> DataFrame:
@@ -103,7 +104,7 @@ def air_incremental_load(spark: SparkSession, root: str, waves: int = 3) -> Data
         incremental.load_new_air_files(spark, silver, gold, until=cut)
     incremental.load_new_air_files(spark, silver, gold)
     incremental.load_new_air_files(spark, silver, gold)
-    return _gold_fact(spark, gold)
+    return gold_air_fact(spark, gold)
 
 
 def air_daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -370,3 +371,33 @@ SELECT location_id, regexp_extract(time_id, '^(.*)-[^-]*$', 1) AS day, count(*)
        {_mean('wind_speed')} AS mean_wind_speed, max(wind_gust) AS max_wind_gust
 FROM ({WEATHER_FACT_SQL}) GROUP BY 1, 2
 """
+
+_DECODED = ("CASE WHEN regexp_replace(raw_key, '%[0-9A-Fa-f]{2}', '', 'g') LIKE '%\\%%' ESCAPE '\\' "
+            "THEN raw_key ELSE url_decode(replace(raw_key, '+', ' ')) END")
+
+PARSE_NOTICES_SQL = f"""
+WITH n AS (
+  SELECT notice_id, body FROM object_notices
+  WHERE json_valid(body) AND json_type(json_extract(body, '$.Records')) = 'ARRAY'
+), r AS (
+  SELECT notice_id, unnest(CAST(json_extract(body, '$.Records') AS JSON[])) AS rec FROM n
+), wrapped AS (
+  SELECT notice_id, json_extract_string(rec, '$.Sns.Message') AS msg FROM r
+  WHERE json_extract(rec, '$.s3') IS NULL OR json_type(json_extract(rec, '$.s3')) = 'NULL'
+), o AS (
+  SELECT notice_id, json_extract_string(rec, '$.s3.bucket.name') AS bucket,
+         json_extract_string(rec, '$.s3.object.key') AS raw_key
+  FROM r WHERE json_type(json_extract(rec, '$.s3')) NOT IN ('NULL')
+  UNION ALL
+  SELECT notice_id, json_extract_string(w, '$.s3.bucket.name'), json_extract_string(w, '$.s3.object.key')
+  FROM (SELECT notice_id, unnest(CAST(json_extract(msg, '$.Records') AS JSON[])) AS w FROM wrapped
+        WHERE json_valid(msg) AND json_type(json_extract(msg, '$.Records')) = 'ARRAY')
+), d AS (
+  SELECT notice_id, bucket, raw_key, {_DECODED} AS object_key FROM o
+  WHERE raw_key IS NOT NULL OR bucket IS NOT NULL
+)
+SELECT notice_id, bucket, raw_key, object_key,
+       regexp_extract(object_key, '[^/]*$') AS file_name,
+       'openaqstream/' || regexp_extract(object_key, '[^/]*$') AS landing_key
+FROM d
+"""

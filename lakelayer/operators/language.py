@@ -6,9 +6,10 @@ keeps the ``top_n`` most frequent words of each language as the vocabulary
 turns the counts into smoothed log-probabilities, naive-Bayes style.
 
 The trained model is bounded — at most ``top_n`` words per language, and at
-most ``max_languages`` languages — so it is small enough to embed in the
-query plan as a literal map. Labelling is then a per-row expression over the
-text's word array: no shuffle, no join, no Python in the tasks.
+most ``max_languages`` languages — so it travels with the labelling tasks.
+Labelling needs no shuffle and no join: Spark splits the text into words and
+an Arrow-batched pandas function scores each batch against the model's hash
+index (a literal map in the plan would be searched linearly per word).
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,26 +42,32 @@ class WordProfiles:
     languages: tuple[str, ...]
     weights: dict[str, tuple[float, ...]]
 
-    def _model(self) -> Column:
-        entries: list[Column] = []
-        for word, row in sorted(self.weights.items()):
-            entries += [F.lit(word), F.array(*[F.lit(float(x)) for x in row])]
-        return F.create_map(*entries)
-
     def label(self, text: Column | str) -> Column:
         """Best language of ``text``; null when it holds no known word.
 
-        Ties go to the smallest language code.
+        Words are split by Spark; scoring runs in Arrow batches: each batch's
+        words are exploded once and looked up in the model's hash index, and
+        the per-row sums are a vectorised group-by. Ties go to the smallest
+        language code.
         """
-        model = self._model()
-        zeros = F.array(*[F.lit(0.0) for _ in self.languages])
-        known = F.filter(words(text), lambda w: F.map_contains_key(model, w))
-        scores = F.aggregate(known, zeros,
-                             lambda acc, w: F.zip_with(acc, F.try_element_at(model, w),
-                                                       lambda a, b: a + b))
-        best = F.array_position(scores, F.array_max(scores))
-        langs = F.array(*[F.lit(lang) for lang in self.languages])
-        return F.when(F.size(known) > 0, F.try_element_at(langs, best.cast("int")))
+        vocab = {w: i for i, w in enumerate(sorted(self.weights))}
+        matrix = np.array([self.weights[w] for w in sorted(self.weights)], dtype="float64")
+        langs = np.array(self.languages, dtype=object)
+
+        @F.pandas_udf("string")
+        def best_language(batch: pd.Series) -> pd.Series:
+            out = pd.Series([None] * len(batch), index=batch.index, dtype=object)
+            exploded = batch.explode().dropna()
+            if exploded.empty:
+                return out
+            index = exploded.map(vocab).dropna().astype("int64")
+            if index.empty:
+                return out
+            sums = pd.DataFrame(matrix[index.to_numpy()], index=index.index).groupby(level=0).sum()
+            out.loc[sums.index] = langs[sums.to_numpy().argmax(axis=1)]
+            return out
+
+        return best_language(words(text))
 
 
 def train_word_profiles(docs: DataFrame, text_col: str = "text", label_col: str = "lang",
