@@ -24,9 +24,12 @@ PANDAS_NA_TOKENS = [
 # CSV options that keep text intact in both directions: doubled quotes inside
 # quoted fields, embedded line breaks, leading and trailing spaces, and the
 # difference between an empty string ("") and a missing value (empty field).
+#: Placeholder a quoted empty field is read as, so that Spark does not fold
+#: it into null; it becomes the empty string again right after the scan.
+_EMPTY_MARK = "\ue000"
 _CSV_READ = {"header": "true", "escape": '"', "quote": '"',
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-             "nullValue": "", "emptyValue": ""}
+             "nullValue": "", "emptyValue": _EMPTY_MARK}
 _CSV_WRITE = {"header": "true", "escape": '"', "quote": '"', "quoteAll": "false",
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
               "nullValue": "", "emptyValue": '""'}
@@ -63,6 +66,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType |
 
     def clean(name: str) -> Column:
         col = F.col(f"`{name}`")
+        col = F.when(col == F.lit(_EMPTY_MARK), F.lit("")).otherwise(col)
         if tokens:
             col = F.when(col.isin(tokens), F.lit(None).cast("string")).otherwise(col)
         return col
