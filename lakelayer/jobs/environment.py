@@ -92,7 +92,7 @@ def air_backfill(spark: SparkSession, root: str) -> DataFrame:
     return gold_air_fact(spark, gold)
 
 
-def air_incremental_load(spark: SparkSession, root: str, waves: int = 3) -> DataFrame:
+def air_incremental_load(spark: SparkSession, root: str, waves: int = 2) -> DataFrame:
     """Catch up in landing-time waves, then once more with nothing new; return the fact.
 
     Each wave loads only files landed after the fact's mark and recomputes the
@@ -182,7 +182,7 @@ def weather_fact(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, path, fact)
 
 
-def weather_incremental_load(spark: SparkSession, root: str, waves: int = 3) -> DataFrame:
+def weather_incremental_load(spark: SparkSession, root: str, waves: int = 2) -> DataFrame:
     """Load landed snapshots in run-time waves after the fact's own mark; return the fact."""
     gold = f"{start(spark, 'weather-incremental')}/gold"
     landed = responses(spark, root)

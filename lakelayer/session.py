@@ -15,6 +15,10 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesced shuffle partitions may be small: a write fanning out to many
+    # table partitions then still uses every core. Large shuffles are sized by
+    # the advisory partition size as usual.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
