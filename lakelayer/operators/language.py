@@ -76,18 +76,23 @@ def train_word_profiles(docs: DataFrame, text_col: str = "text", label_col: str
     """Learn :class:`WordProfiles` from labelled documents."""
     tokens = docs.where(F.col(label_col).isNotNull()).select(
         F.col(label_col).alias("lang"), F.explode(words(text_col)).alias("word"))
-    counts = tokens.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    top = top_n_per_group(counts, ["lang"], [F.desc("n"), F.asc("word")], top_n,
-                          salt_buckets=salt_buckets, salt_on=["word"])
-    vocab = top.select("word").distinct()
-    lang_totals = {r["lang"]: r["total"] for r in totals.limit(max_languages + 1).collect()}
-    if len(lang_totals) > max_languages:
-        raise ValueError(f"more than {max_languages} languages exceed the model bound")
-    # Counts of the vocabulary words in every language; the vocabulary holds at
-    # most top_n words per language, so this table is bounded too.
-    bound = top_n * len(lang_totals) * len(lang_totals)
-    seen = counts.join(F.broadcast(vocab), "word").limit(bound + 1).collect()
+    # Word counts per language are used three times below; keep them rather
+    # than tokenising the corpus again. They hold one row per (language, word).
+    counts = tokens.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+        lang_totals = {r["lang"]: r["total"] for r in totals.limit(max_languages + 1).collect()}
+        if len(lang_totals) > max_languages:
+            raise ValueError(f"more than {max_languages} languages exceed the model bound")
+        top = top_n_per_group(counts, ["lang"], [F.desc("n"), F.asc("word")], top_n,
+                              salt_buckets=salt_buckets, salt_on=["word"])
+        vocab = top.select("word").distinct()
+        # Counts of the vocabulary words in every language; the vocabulary holds
+        # at most top_n words per language, so this table is bounded too.
+        bound = top_n * len(lang_totals) * len(lang_totals)
+        seen = counts.join(F.broadcast(vocab), "word").limit(bound + 1).collect()
+    finally:
+        counts.unpersist()
     if len(seen) > bound:
         raise ValueError("language model exceeds its size bound")
     languages = tuple(sorted(lang_totals))
