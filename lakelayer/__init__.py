@@ -8,7 +8,7 @@ The package is split by role:
   aggregates, period averages, top-k, profiling, language scoring).
 * ``plans``     – the shipping, activity and environment pipelines composed
   from the operators.
-* ``streaming`` – Structured Streaming and incremental-load drivers of those plans.
+* ``streaming`` – Structured Streaming and incremental-load jobs of those plans.
 * ``jobs``      – runnable jobs that read a folder of input tables, write the
   layers they own and return the resulting table.
 """

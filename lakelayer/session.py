@@ -8,8 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every job relies on. Timestamps are UTC instants; the reference
-#: hours of every feed are UTC hours.
+#: Settings every job relies on. Timestamps are UTC instants, and the hour keys
+#: of every feed are UTC hours.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -1 +1 @@
-"""Incremental loads and Structured Streaming drivers of the pipelines."""
+"""Incremental loads and Structured Streaming jobs of the pipelines."""

@@ -1,4 +1,4 @@
-"""Pieces shared by the streaming drivers."""
+"""Pieces shared by the streaming jobs."""
 
 from __future__ import annotations
 
