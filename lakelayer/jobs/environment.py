@@ -203,6 +203,17 @@ def air_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
     return a.join(w, ["time_id", "location_id"], "inner")
 
 
+def air_weather_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per location and day, means of the paired air and weather readings."""
+    return weather.air_weather_daily(air_weather_hourly(spark, root))
+
+
+def weather_poll_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per shard and poll run, how many listed sites answered."""
+    return weather.poll_coverage(responses(spark, root),
+                                 table(spark, root, "weather_sites", WEATHER_SITE))
+
+
 def weather_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily weather per location."""
     return weather.weather_daily_summary(weather_fact_frame(spark, root))
@@ -401,3 +412,20 @@ SELECT notice_id, bucket, raw_key, object_key,
        'openaqstream/' || regexp_extract(object_key, '[^/]*$') AS landing_key
 FROM d
 """
+
+AIR_WEATHER_DAILY_SQL = f"""
+SELECT location_id, regexp_extract(time_id, '^(.*)-[^-]*$', 1) AS day, count(*) AS pairs,
+       {_mean('pm25_ppm')} AS mean_pm25_ppm, {_mean('no2_ppm')} AS mean_no2_ppm,
+       {_mean('temperature')} AS mean_temperature, {_mean('humidity')} AS mean_humidity,
+       {_mean('wind_speed')} AS mean_wind_speed
+FROM ({AIR_WEATHER_HOURLY_SQL}) GROUP BY 1, 2
+"""
+
+WEATHER_POLL_COVERAGE_SQL = """
+WITH listed AS (SELECT shard, count(*) AS listed FROM weather_sites GROUP BY shard),
+runs AS (SELECT shard, run_at, count(*) AS responses, count(DISTINCT id) AS sites_responding
+         FROM weather_responses GROUP BY shard, run_at)
+SELECT r.shard, r.run_at, coalesce(l.listed, 0) AS listed, r.responses, r.sites_responding,
+       greatest(coalesce(l.listed, 0) - r.sites_responding, 0) AS missing
+FROM runs r LEFT JOIN listed l USING (shard)
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakelayer.functions.scalars import from_epoch, location_key, time_key
 from lakelayer.operators.columns import flatten, require
 from lakelayer.operators.periods import SUM_TYPE, exact_mean
+from lakelayer.operators.relational import broadcast_if_small
 
 SILVER_COLUMNS = ["lon", "lat", "temp", "feels_like", "humidity", "sea_level", "grnd_level",
                   "wind_speed", "wind_gust", "datetime"]
@@ -93,3 +94,33 @@ def resolve_places(sites: DataFrame, candidates: DataFrame) -> DataFrame:
     return (joined.groupBy("site_code", "city", "state", "country").agg(best.alias("b"))
             .select("site_code", "city", "state", "country", F.col("b.lat").alias("lat"),
                     F.col("b.lon").alias("lon")))
+
+
+def poll_coverage(responses: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per shard and poll run: listed sites, responses, responding sites and the gap.
+
+    A poll run that answers for fewer sites than its shard lists points at
+    failed or throttled requests.
+    """
+    listed = sites.groupBy("shard").agg(F.count(F.lit(1)).alias("listed"))
+    runs = responses.groupBy("shard", "run_at").agg(
+        F.count(F.lit(1)).alias("responses"), F.countDistinct("id").alias("sites_responding"))
+    joined = runs.join(broadcast_if_small(listed), "shard", "left")
+    return joined.select(
+        "shard", "run_at", F.coalesce("listed", F.lit(0)).alias("listed"), "responses",
+        "sites_responding",
+        F.greatest(F.coalesce("listed", F.lit(0)) - F.col("sites_responding"), F.lit(0))
+        .alias("missing"))
+
+
+def air_weather_daily(pairs: DataFrame) -> DataFrame:
+    """Daily means of paired air and weather readings per location."""
+    day = F.regexp_extract("time_id", r"^(.*)-[^-]*$", 1)
+
+    def mean(c: str):
+        return exact_mean(F.sum(F.col(c).cast(SUM_TYPE)), F.count(c))
+
+    return pairs.withColumn("day", day).groupBy("location_id", "day").agg(
+        F.count(F.lit(1)).alias("pairs"), mean("pm25_ppm").alias("mean_pm25_ppm"),
+        mean("no2_ppm").alias("mean_no2_ppm"), mean("temperature").alias("mean_temperature"),
+        mean("humidity").alias("mean_humidity"), mean("wind_speed").alias("mean_wind_speed"))
