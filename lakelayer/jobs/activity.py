@@ -8,14 +8,15 @@ run them on DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayer.jobs.common import read_back, start, table
 from lakelayer.plans import activity as plan
 from lakelayer.schemas import GH_EVENT
-from lakelayer.sources.files import write_partitioned, write_table
+from lakelayer.sources.files import write_many, write_partitioned, write_table
 
 ARCHIVE = "gh_events"
 
@@ -154,16 +155,12 @@ def repo_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- star schema
 def write_star(silver: DataFrame, star_root: str) -> dict[str, str]:
     """Write the fact table and the six dimensions from one persisted silver frame."""
-    outputs = {f"{star_root}/fact": plan.activity_fact}
-    outputs.update({f"{star_root}/dim_{name}": (lambda n: lambda s: plan.activity_dimension(s, n))(name)
-                    for name in plan.DIMENSIONS})
-    silver.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for path, derive in outputs.items():
-            write_table(derive(silver), path)
-    finally:
-        silver.unpersist()
-    return {path.rsplit("/", 1)[1]: path for path in outputs}
+    derive = {"fact": plan.activity_fact}
+    derive.update({f"dim_{name}": partial(plan.activity_dimension, name=name)
+                   for name in plan.DIMENSIONS})
+    paths = {name: f"{star_root}/{name}" for name in derive}
+    write_many(silver, {paths[name]: (fn, write_table) for name, fn in derive.items()})
+    return paths
 
 
 def _star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
