@@ -154,6 +154,19 @@ def coordinates_by_position(df: DataFrame, shard: Column | str = "shard",
     )
 
 
+def read_coordinates(spark: SparkSession, path: str, shard_pattern: str = r"(\d+)",
+                     lat_pos: int = 2, lon_pos: int = 3) -> DataFrame:
+    """Every per-shard coordinate list under ``path`` as ``(shard, latitude, longitude)``.
+
+    Lists are CSV files with a header; latitude and longitude are taken by
+    position. The shard number is the first match of ``shard_pattern`` in the
+    file name, so all shards are read in one scan.
+    """
+    raw = read_csv(spark, path, na_values=PANDAS_NA_TOKENS, multi_line=False)
+    shard = F.regexp_extract(F.col("_metadata.file_name"), shard_pattern, 1).try_cast("int")
+    return coordinates_by_position(raw.withColumn("__shard", shard), "__shard", lat_pos, lon_pos)
+
+
 # ------------------------------------------------------------------ writers
 def write_csv(df: DataFrame, path: str, partition_by: Iterable[str] = (),
               mode: str = "overwrite") -> None:

@@ -71,3 +71,20 @@ def notice_landing_stream(spark: SparkSession, source: str, gold_root: str, chec
 def landing_table(spark: SparkSession, gold_root: str) -> DataFrame:
     """Per landing key, the latest-received notice naming it."""
     return notices.latest_landing(spark.read.parquet(f"{gold_root}/landing_log"))
+
+
+def ingest_stream(spark: SparkSession, source: str, bronze_path: str, checkpoint: str, *,
+                  max_files_per_trigger: int | None = None) -> None:
+    """Copy the records of every arriving feed file into bronze, tagged with their file.
+
+    Each line of a landed file becomes one bronze row ``(file_name, landed_at,
+    value)``; the checkpoint makes each file land exactly once across restarts.
+    """
+    reader = spark.readStream.format("text").option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.load(source).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), "value")
+    writer = lines.writeStream.format("parquet").option("path", bronze_path).outputMode("append")
+    run_to_end(writer, checkpoint)

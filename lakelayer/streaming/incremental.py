@@ -81,6 +81,27 @@ def air_backfill(spark: SparkSession, silver: DataFrame, gold_root: str, year: i
         write_mark(spark, gold_root, "air_fact", published)
 
 
+def load_new_files(spark: SparkSession, source: str, gold_root: str, table: str,
+                   schema, transform, by: Iterable[str] = (), fmt: str = "parquet") -> bool:
+    """Append ``transform`` of the files under ``source`` modified after the table's mark.
+
+    The scan lists ``source`` once, keeping files modified strictly after the
+    mark; the new mark is the latest modification time among the files that
+    scan read, taken from the scan's own file metadata. Returns False,
+    changing nothing, when no file is new.
+    """
+    mark = read_mark(spark, gold_root, table)
+    new = (spark.read.format(fmt).schema(schema).option("recursiveFileLookup", "true")
+           .option("modifiedAfter", mark.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f"))
+           .load(source))
+    newest = _utc(new.agg(F.max("_metadata.file_modification_time")).first()[0])
+    if newest is None:
+        return False
+    append_table(transform(new), f"{gold_root}/{table}", by)
+    write_mark(spark, gold_root, table, newest)
+    return True
+
+
 def load_new_air_files(spark: SparkSession, silver: DataFrame, gold_root: str,
                        year: int = 2022, months: Iterable[int] | None = (8, 9),
                        until: datetime | None = None) -> bool:

@@ -191,3 +191,58 @@ def test_language_labels_and_unknown_text(spark, data_dir):
                                 ("🙂 !!!",), (None,)], "message string")
     assert [r.language for r in df.select(profiles.label("message").alias("language")).collect()] \
         == ["en", None, None, None]
+
+
+def test_load_new_files_by_modification_time(spark, tmp_dir):
+    source, gold = os.path.join(tmp_dir, "silver"), os.path.join(tmp_dir, "gold")
+    schema = spark.createDataFrame([], "v int").schema
+
+    def land(name, value, minute):
+        spark.createDataFrame([(value,)], schema).coalesce(1).write.parquet(f"{source}/{name}")
+        stamp = dt.datetime(2022, 8, 1, 12, minute, tzinfo=UTC).timestamp()
+        for f in os.listdir(f"{source}/{name}"):
+            os.utime(f"{source}/{name}/{f}", (stamp, stamp))
+
+    def loaded():
+        return sorted(r.v for r in spark.read.parquet(f"{gold}/t").collect())
+
+    land("a", 1, 0)
+    assert incremental.load_new_files(spark, source, gold, "t", schema, lambda d: d)
+    assert not incremental.load_new_files(spark, source, gold, "t", schema, lambda d: d)
+    land("b", 2, 0)   # modified exactly at the mark: not new
+    land("c", 3, 5)
+    assert incremental.load_new_files(spark, source, gold, "t", schema, lambda d: d)
+    assert loaded() == [1, 3]
+    # A write to another table does not move this table's mark.
+    incremental.write_mark(spark, gold, "other", dt.datetime(2030, 1, 1, tzinfo=UTC))
+    land("d", 4, 9)
+    assert incremental.load_new_files(spark, source, gold, "t", schema, lambda d: d)
+    assert loaded() == [1, 3, 4]
+
+
+def test_read_coordinates_by_position_and_shard(spark, tmp_dir):
+    from lakelayer.sources.files import read_coordinates
+    for shard, rows in ((1, "a,Site A,41.5,-81.7\nb,Site B,,\n"), (2, "c,Site C,10,20\n")):
+        with open(os.path.join(tmp_dir, f"coordinates_{shard}.csv"), "w") as f:
+            f.write("code,name,lat_x,lon_y\n" + rows)
+    got = sorted((tuple(r) for r in read_coordinates(spark, tmp_dir).collect()), key=repr)
+    assert got == [(1, 41.5, -81.7), (1, None, None), (2, 10.0, 20.0)]
+
+
+def test_ingest_stream_lands_each_file_once(spark, tmp_dir):
+    from lakelayer.streaming.environment import ingest_stream
+    feed = os.path.join(tmp_dir, "feed")
+    os.makedirs(feed)
+    bronze, checkpoint = os.path.join(tmp_dir, "bronze"), os.path.join(tmp_dir, "ck")
+    # Feed lines are made up for the test.
+    for name, lines in (("a.ndjson", ['{"v": 1}', '{"v": 2}']), ("b.ndjson", ['{"v": 3}'])):
+        with open(os.path.join(feed, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    ingest_stream(spark, feed, bronze, checkpoint)
+    with open(os.path.join(feed, "c.ndjson"), "w") as f:
+        f.write('{"v": 4}\n')
+    ingest_stream(spark, feed, bronze, checkpoint)
+    ingest_stream(spark, feed, bronze, checkpoint)
+    got = sorted((r.file_name, r.value) for r in spark.read.parquet(bronze).collect())
+    assert got == [("a.ndjson", '{"v": 1}'), ("a.ndjson", '{"v": 2}'), ("b.ndjson", '{"v": 3}'),
+                   ("c.ndjson", '{"v": 4}')]
