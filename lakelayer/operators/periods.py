@@ -4,11 +4,11 @@ For each measure and period grain, the mean of the measure's non-null values
 over all rows sharing the entity and the grain's calendar keys is attached to
 each row. These are whole-period means, not rolling ones.
 
-Rather than one window per grain (each a sort of every row of an entity in a
-single task, however hot that entity is), sums and counts are aggregated once
-at the finest common grain, with map-side partial aggregation; coarser grains
-are rolled up from that small table; and the averages return to the rows in
-one join. Sums are exact decimals, so the means do not depend on how rows are
+Rather than one window per grain over the rows (each a sort of every row of
+an entity in a single task, however hot that entity is), sums and counts are
+aggregated once at the finest common grain, with map-side partial
+aggregation; coarser grains are windows over that small table (one row per
+entity and period); and the averages return to the rows in one join. Sums are exact decimals, so the means do not depend on how rows are
 spread over tasks.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelayer.operators.relational import broadcast_if_small
@@ -48,24 +48,16 @@ def period_averages(df: DataFrame, entity: str, measures: Sequence[str],
     sums = [F.sum(F.col(m).cast(SUM_TYPE)).alias(f"__s_{m}") for m in measures]
     cnts = [F.count(F.col(m)).alias(f"__n_{m}") for m in measures]
     base = df.groupBy(*base_keys).agg(*sums, *cnts)
-
-    per_grain: list[DataFrame] = []
+    # Coarser grains are windows over the small per-finest-grain table: one
+    # row per entity and period, however many readings an entity has.
+    averages = []
     for grain, keys in grains.items():
-        gkeys = [entity, *keys]
-        rolled = base.groupBy(*gkeys).agg(
-            *[F.sum(f"__s_{m}").alias(f"__s_{m}") for m in measures],
-            *[F.sum(f"__n_{m}").alias(f"__n_{m}") for m in measures])
-        per_grain.append(rolled.select(
-            *gkeys, *[exact_mean(F.col(f"__s_{m}"), F.col(f"__n_{m}"))
-                      .alias(name.format(measure=m, grain=grain)) for m in measures]))
-
-    def attach(acc: DataFrame, grain_df: DataFrame) -> DataFrame:
-        keys = [c for c in grain_df.columns if c in base_keys]
-        return _null_safe_left(acc, grain_df, keys)
-
-    averages = reduce(attach, per_grain, base.select(*base_keys))
+        period = Window.partitionBy(entity, *keys)
+        averages += [exact_mean(F.sum(f"__s_{m}").over(period), F.sum(f"__n_{m}").over(period))
+                     .alias(name.format(measure=m, grain=grain)) for m in measures]
+    table = base.select(*base_keys, *averages)
     target = df if rows is None else rows
-    return _null_safe_left(target, broadcast_if_small(averages), base_keys)
+    return _null_safe_left(target, broadcast_if_small(table), base_keys)
 
 
 def _null_safe_left(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
