@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lakelayer.functions.scalars import parse_instant, pluck
 from lakelayer.operators.aggregates import build_dimension, count_by
-from lakelayer.operators.columns import fill_nulls
 from lakelayer.operators.language import WordProfiles, detect_language
 from lakelayer.operators.ordering import top_k
 
@@ -26,51 +25,55 @@ SILVER_COLUMNS = [
 HOUR_KEYS = ["year", "month", "day", "hour"]
 
 
-def _calendar(ts: Column) -> dict[str, Column]:
-    return {"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts)}
+def _filled(path: str, value) -> Column:
+    return F.coalesce(F.col(path), F.lit(value))
 
 
-def event_core(raw: DataFrame) -> DataFrame:
-    """Event, actor, org and repo columns with UTC calendar parts; nulls filled."""
+def _core_columns() -> dict[str, Column]:
+    """Event, actor, org and repo columns: missing text → ``None``, missing ids → 0."""
     created = parse_instant("created_at")
-    core = raw.select(
-        F.col("id").alias("unique_id"), F.col("type").alias("event_type"),
-        created.alias("created_at"),
-        F.col("actor.login").alias("actor_login"),
-        F.col("actor.display_login").alias("actor_display"),
-        F.col("org.id").alias("org_id"), F.col("org.login").alias("org_login"),
-        F.col("repo.id").alias("repo_id"), F.col("repo.name").alias("repo_name"),
-        *[e.alias(n) for n, e in _calendar(created).items()],
-    )
-    core = fill_nulls(core, "None", ["event_type", "actor_login", "actor_display",
-                                     "org_login", "repo_name"])
-    return fill_nulls(core, 0, ["org_id", "repo_id"])
+    return {
+        "unique_id": F.col("id"), "event_type": _filled("type", "None"), "created_at": created,
+        "actor_login": _filled("actor.login", "None"),
+        "actor_display": _filled("actor.display_login", "None"),
+        "org_id": _filled("org.id", 0).cast("bigint"), "org_login": _filled("org.login", "None"),
+        "repo_id": _filled("repo.id", 0).cast("bigint"), "repo_name": _filled("repo.name", "None"),
+        "year": F.year(created), "month": F.month(created), "day": F.dayofmonth(created),
+    }
+
+
+def _payload_columns() -> dict[str, Column]:
+    """Payload columns; the commit list becomes parallel arrays in list order."""
+    return {
+        "action": _filled("payload.action", "None"), "comment": F.col("payload.comment"),
+        "commits_author": pluck("payload.commits", "author"),
+        "commits_distinct": pluck("payload.commits", "distinct"),
+        "commits_message": pluck("payload.commits", "message"),
+        "commits_sha": pluck("payload.commits", "sha"),
+        "description": _filled("payload.description", "None"),
+        "master_branch": _filled("payload.master_branch", "None"),
+        "member": F.col("payload.member"), "pull_request": F.col("payload.pull_request"),
+        "push_id": _filled("payload.push_id", 0).cast("bigint"),
+        "pusher_type": _filled("payload.pusher_type", "None"),
+        "ref": _filled("payload.ref", "None"), "ref_type": _filled("payload.ref_type", "None"),
+        "size": F.col("payload.size"),
+    }
+
+
+def _select(raw: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    return raw.select(*[expr.alias(name) for name, expr in columns.items()])
 
 
-_PAYLOAD_TEXT = ["action", "description", "master_branch", "pusher_type", "ref", "ref_type"]
+def event_core(raw: DataFrame) -> DataFrame:
+    """Event, actor, org and repo columns with UTC calendar parts; nulls filled."""
+    return _select(raw, _core_columns())
 
 
 def event_payload(raw: DataFrame) -> DataFrame:
-    """Payload columns; the commit list becomes four parallel arrays."""
-    payload = raw.select(
-        F.col("id").alias("unique_id"), F.col("type").alias("event_type"),
-        parse_instant("created_at").alias("payload_created_at"),
-        F.col("payload.action").alias("action"), F.col("payload.comment").alias("comment"),
-        pluck("payload.commits", "author").alias("commits_author"),
-        pluck("payload.commits", "distinct").alias("commits_distinct"),
-        pluck("payload.commits", "message").alias("commits_message"),
-        pluck("payload.commits", "sha").alias("commits_sha"),
-        F.col("payload.description").alias("description"),
-        F.col("payload.master_branch").alias("master_branch"),
-        F.col("payload.member").alias("member"),
-        F.col("payload.pull_request").alias("pull_request"),
-        F.col("payload.push_id").alias("push_id"),
-        F.col("payload.pusher_type").alias("pusher_type"),
-        F.col("payload.ref").alias("ref"), F.col("payload.ref_type").alias("ref_type"),
-        F.col("payload.size").alias("size"),
-    )
-    payload = fill_nulls(payload, "None", _PAYLOAD_TEXT)
-    return fill_nulls(payload, 0, ["push_id"])
+    """Payload columns of each event, keyed by id and (unfilled) type."""
+    return _select(raw, {"unique_id": F.col("id"), "event_type": F.col("type"),
+                         "payload_created_at": parse_instant("created_at"),
+                         **_payload_columns()})
 
 
 def event_silver(raw: DataFrame) -> DataFrame:
@@ -79,32 +82,8 @@ def event_silver(raw: DataFrame) -> DataFrame:
     Core and payload come from the same row, so this is a single projection:
     no join, and a re-delivered event stays two rows rather than four.
     """
-    created = parse_instant("created_at")
-
-    def text(path: str) -> Column:
-        return F.coalesce(F.col(path), F.lit("None"))
-
-    return raw.select(
-        F.col("id").alias("unique_id"), text("type").alias("event_type"),
-        created.alias("created_at"),
-        text("actor.login").alias("actor_login"), text("actor.display_login").alias("actor_display"),
-        F.coalesce(F.col("org.id"), F.lit(0).cast("bigint")).alias("org_id"),
-        text("org.login").alias("org_login"),
-        F.coalesce(F.col("repo.id"), F.lit(0).cast("bigint")).alias("repo_id"),
-        text("repo.name").alias("repo_name"),
-        *[e.alias(n) for n, e in _calendar(created).items()],
-        text("payload.action").alias("action"), F.col("payload.comment").alias("comment"),
-        pluck("payload.commits", "author").alias("commits_author"),
-        pluck("payload.commits", "distinct").alias("commits_distinct"),
-        pluck("payload.commits", "message").alias("commits_message"),
-        text("payload.description").alias("description"),
-        text("payload.master_branch").alias("master_branch"),
-        F.col("payload.pull_request").alias("pull_request"),
-        F.coalesce(F.col("payload.push_id"), F.lit(0).cast("bigint")).alias("push_id"),
-        text("payload.pusher_type").alias("pusher_type"),
-        text("payload.ref").alias("ref"), text("payload.ref_type").alias("ref_type"),
-        F.col("payload.size").alias("size"),
-    )
+    payload = {k: v for k, v in _payload_columns().items() if k not in ("commits_sha", "member")}
+    return _select(raw, {**_core_columns(), **payload})
 
 
 def with_hour(silver: DataFrame) -> DataFrame:
