@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from lakelayer.plans import activity as plan
 from lakelayer.schemas import GH_EVENT
-from lakelayer.streaming.common import BATCH, file_stream, run_to_end, write_batch
+from lakelayer.streaming.common import (
+    BATCH, DEFAULT_MAX_FILES, file_stream, run_to_end, write_batch,
+)
 
 
 def silver_stream(spark: SparkSession, source: str, silver_path: str, checkpoint: str, *,
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int | None = DEFAULT_MAX_FILES) -> None:
     """Append the silver rows of every newly arrived archive file to ``silver_path``.
 
     The checkpoint records which files were processed and the file sink's log
@@ -23,7 +25,7 @@ def silver_stream(spark: SparkSession, source: str, silver_path: str, checkpoint
 
 
 def hourly_counts_stream(spark: SparkSession, source: str, gold_path: str, checkpoint: str, *,
-                         max_files_per_trigger: int | None = None) -> None:
+                         max_files_per_trigger: int | None = DEFAULT_MAX_FILES) -> None:
     """Keep running event counts per creation hour and type.
 
     The state store holds the running count of each group; a late file

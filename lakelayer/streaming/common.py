@@ -11,9 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH = "batch_id"
 
+#: Files per micro-batch unless told otherwise: a backlog is worked off in
+#: bounded batches instead of one batch holding everything that has piled up.
+DEFAULT_MAX_FILES = 1000
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = DEFAULT_MAX_FILES) -> DataFrame:
     """A stream of the files arriving under ``path`` (a folder or glob), oldest first."""
     reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:

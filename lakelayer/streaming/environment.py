@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from lakelayer.plans import air, notices, weather
 from lakelayer.schemas import AIR_SILVER, OBJECT_NOTICE, WEATHER_RESPONSE
-from lakelayer.streaming.common import BATCH, each_batch, file_stream, run_to_end, write_batch
+from lakelayer.streaming.common import (
+    DEFAULT_MAX_FILES, each_batch, file_stream, run_to_end, write_batch,
+)
 from lakelayer.streaming.incremental import publish_air
 
 
 def air_refresh_stream(spark: SparkSession, source: str, gold_root: str, checkpoint: str, *,
                        year: int = 2022, months=(8, 9),
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = DEFAULT_MAX_FILES) -> None:
     """Refresh the air star schema as silver files arrive.
 
     Each micro-batch is logged under ``<gold>/_loaded`` (its own partition,
@@ -35,7 +37,7 @@ def air_refresh_stream(spark: SparkSession, source: str, gold_root: str, checkpo
 
 
 def weather_fact_stream(spark: SparkSession, source: str, fact_path: str, checkpoint: str, *,
-                        max_files_per_trigger: int | None = None) -> None:
+                        max_files_per_trigger: int | None = DEFAULT_MAX_FILES) -> None:
     """Append the weather fact of arriving response snapshots.
 
     Exact duplicates are removed across batches by streaming deduplication
@@ -53,7 +55,7 @@ def weather_fact_stream(spark: SparkSession, source: str, fact_path: str, checkp
 
 
 def notice_landing_stream(spark: SparkSession, source: str, gold_root: str, checkpoint: str, *,
-                          max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int | None = DEFAULT_MAX_FILES) -> None:
     """Record where each notified air file lands, as notices arrive.
 
     Parsed objects are logged per micro-batch under ``<gold>/landing_log``;
@@ -74,7 +76,7 @@ def landing_table(spark: SparkSession, gold_root: str) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, source: str, bronze_path: str, checkpoint: str, *,
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int | None = DEFAULT_MAX_FILES) -> None:
     """Copy the records of every arriving feed file into bronze, tagged with their file.
 
     Each line of a landed file becomes one bronze row ``(file_name, landed_at,
