@@ -14,16 +14,33 @@ from lakelayer.jobs.common import table
 from lakelayer.operators.language import WordProfiles, train_word_profiles
 from lakelayer.plans import activity as plan
 from lakelayer.schemas import DOCUMENT
+from lakelayer.sources.files import list_files
+
+
+#: Trained profiles per documents table version, so the jobs of one session
+#: train once per version of the labelled documents.
+_PROFILES: dict[tuple, WordProfiles] = {}
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "documents", DOCUMENT)
 
 
+def _version(spark: SparkSession, root: str) -> tuple:
+    """The documents table's files as (path, count, total bytes, latest change)."""
+    path = f"{root.rstrip('/')}/documents.parquet"
+    files = list_files(spark, path).agg(F.count(F.lit(1)), F.sum("length"),
+                                        F.max("modificationTime")).first()
+    return (path, *files)
+
+
 def train(spark: SparkSession, root: str) -> WordProfiles:
-    """Word profiles from the even-id documents."""
-    docs = documents(spark, root).where(F.col("doc_id") % 2 == 0)
-    return train_word_profiles(docs, "text", "lang")
+    """Word profiles from the even-id documents (trained once per table version)."""
+    key = _version(spark, root)
+    if key not in _PROFILES:
+        docs = documents(spark, root).where(F.col("doc_id") % 2 == 0)
+        _PROFILES[key] = train_word_profiles(docs, "text", "lang")
+    return _PROFILES[key]
 
 
 def message_language(spark: SparkSession, root: str) -> DataFrame:
