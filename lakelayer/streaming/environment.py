@@ -28,6 +28,8 @@ def air_refresh_stream(spark: SparkSession, source: str, gold_root: str, checkpo
     def refresh(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, loaded_path, batch_id)
         touched = air.kept_readings(batch, year, months).select("utc_year").distinct()
+        if touched.isEmpty():
+            return
         loaded = spark.read.parquet(loaded_path).select(*AIR_SILVER.fieldNames())
         scope = loaded.join(F.broadcast(touched), "utc_year", "left_semi")
         publish_air(spark, air.air_enriched(scope, year, months), gold_root)

@@ -119,9 +119,10 @@ def load_new_air_files(spark: SparkSession, silver: DataFrame, gold_root: str,
     if new_mark is None:
         return False
     touched = air.kept_readings(new, year, months).select("utc_year").distinct()
-    visible = arrived.where(F.col("landed_at") <= F.lit(new_mark))
-    scope = visible.join(F.broadcast(touched), "utc_year", "left_semi")
-    publish_air(spark, air.air_enriched(scope, year, months), gold_root)
+    if not touched.isEmpty():
+        visible = arrived.where(F.col("landed_at") <= F.lit(new_mark))
+        scope = visible.join(F.broadcast(touched), "utc_year", "left_semi")
+        publish_air(spark, air.air_enriched(scope, year, months), gold_root)
     write_mark(spark, gold_root, "air_fact", new_mark)
     return True
 
