@@ -67,7 +67,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], quantiles: Sequence[floa
     aggregation. Nulls and NaN are ignored. Returns ``name_col, n, q0, q1, ...``.
     """
     spark = df.sparkSession
-    parts = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = buckets or min(1024, max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("c"), nan_to_null(F.col(f"`{c}`").cast("double")).alias("v"))
         for c in cols]))).where(F.col("v").isNotNull())
