@@ -17,7 +17,7 @@ from lakelayer.jobs.common import read_back, start, table
 from lakelayer.operators.aggregates import MARK_FLOOR, high_water_mark
 from lakelayer.plans import air, notices, weather
 from lakelayer.schemas import (
-    AIR_SILVER, OBJECT_NOTICE, PLACE_CANDIDATE, WEATHER_RESPONSE, WEATHER_SITE,
+    AIR_SILVER, OBJECT_NOTICE, PLACE_CANDIDATE, WEATHER_RESPONSE, WEATHER_SILVER, WEATHER_SITE,
 )
 from lakelayer.sources.files import (
     append_table, coordinates_by_position, land_snapshot, write_table,
@@ -174,9 +174,16 @@ def weather_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Weather fact rows, appended partitioned by hour key by the single writer."""
+    """Weather fact rows, appended partitioned by hour key by the single writer.
+
+    Silver is written first and the fact is built from silver read back with
+    its declared schema, as the gold step runs in production.
+    """
     work = start(spark, "weather-fact")
-    fact = weather_fact_frame(spark, root)
+    silver_path = f"{work}/silver/weather"
+    write_table(weather.weather_silver(weather.weather_bronze(responses(spark, root))),
+                silver_path)
+    fact = weather.weather_fact(spark.read.schema(WEATHER_SILVER).parquet(silver_path))
     path = f"{work}/gold/weather_fact"
     append_table(fact, path, by=["time_id"])
     return read_back(spark, path, fact)
