@@ -131,7 +131,11 @@ def load_new_weather_snapshots(spark: SparkSession, landed: DataFrame, gold_root
                                until: datetime | None = None) -> bool:
     """Append the weather fact of snapshots run strictly after the weather fact's own mark.
 
-    Duplicates are removed within each load. Returns False when nothing is new.
+    Duplicates are removed within each load. Each load's rows go to their own
+    ``load=<mark>`` sub-partition under the ``time_id`` partitions, written
+    with dynamic overwrite: if a load is repeated because its mark was never
+    logged, it replaces its own rows instead of adding them twice. Returns
+    False when nothing is new.
     """
     mark = read_mark(spark, gold_root, "weather_fact")
     arrived = landed if until is None else landed.where(F.col("run_at") <= F.lit(until))
@@ -140,7 +144,9 @@ def load_new_weather_snapshots(spark: SparkSession, landed: DataFrame, gold_root
     if new_mark is None:
         return False
     fact = weather.weather_fact(weather.weather_silver(weather.weather_bronze(new)))
-    append_table(fact, f"{gold_root}/weather_fact", by=["time_id"])
+    load_id = int(new_mark.timestamp() * 1_000_000)
+    write_partitioned(fact.withColumn("load", F.lit(load_id)), f"{gold_root}/weather_fact",
+                      ["time_id", "load"], dynamic=True)
     write_mark(spark, gold_root, "weather_fact", new_mark)
     return True
 

@@ -246,3 +246,27 @@ def test_ingest_stream_lands_each_file_once(spark, tmp_dir):
     got = sorted((r.file_name, r.value) for r in spark.read.parquet(bronze).collect())
     assert got == [("a.ndjson", '{"v": 1}'), ("a.ndjson", '{"v": 2}'), ("b.ndjson", '{"v": 3}'),
                    ("c.ndjson", '{"v": 4}')]
+
+
+def test_weather_load_repeated_after_a_crash_adds_nothing(spark, data_dir, tmp_dir, monkeypatch):
+    from lakelayer.jobs import environment
+    from lakelayer.plans import weather as weather_plan
+    root = os.path.join(data_dir, "sf0.001")
+    landed = environment.responses(spark, root)
+    gold = os.path.join(tmp_dir, "gold")
+    real_write_mark = incremental.write_mark
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("stopped before the mark was logged")
+
+    monkeypatch.setattr(incremental, "write_mark", crash)
+    with pytest.raises(RuntimeError):
+        incremental.load_new_weather_snapshots(spark, landed, gold)
+    monkeypatch.setattr(incremental, "write_mark", real_write_mark)
+    assert incremental.load_new_weather_snapshots(spark, landed, gold)
+    assert not incremental.load_new_weather_snapshots(spark, landed, gold)
+    expected = weather_plan.weather_fact(weather_plan.weather_silver(
+        weather_plan.weather_bronze(landed)))
+    got = spark.read.parquet(f"{gold}/weather_fact").select(*expected.columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+        map(tuple, expected.collect()), key=repr)
