@@ -270,3 +270,22 @@ def test_weather_load_repeated_after_a_crash_adds_nothing(spark, data_dir, tmp_d
     got = spark.read.parquet(f"{gold}/weather_fact").select(*expected.columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         map(tuple, expected.collect()), key=repr)
+
+
+def test_latest_notice_wins_per_landing_key(spark):
+    # Notice bodies are made up for the test; the wrapped message of "3" is not valid JSON.
+    def body(key):
+        return '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"%s"}}}]}' % key
+    early, late = dt.datetime(2022, 7, 1, tzinfo=UTC), dt.datetime(2022, 7, 2, tzinfo=UTC)
+    df = spark.createDataFrame([
+        ("1", early, body("x/f.json")), ("2", late, body("y/f.json")),
+        ("3", late, '{"Records":[{"Sns":{"Message":"{not json"}}]}')], OBJECT_NOTICE)
+    parsed = notices.parse_notices(df, keep=("received_at",))
+    assert parsed.where(F.col("notice_id") == "3").count() == 0
+    row = notices.latest_landing(parsed).first()
+    assert (row.landing_key, row.object_key) == ("openaqstream/f.json", "y/f.json")
+
+
+def test_time_key_skips_null_parts(spark):
+    df = spark.createDataFrame([(2022, None, 5, 3)], "y int, m int, d int, h int")
+    assert df.select(time_key("y", "m", "d", "h")).first()[0] == "2022-5-3"
