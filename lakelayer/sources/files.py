@@ -232,6 +232,15 @@ def land_snapshot(df: DataFrame, path: str, run_ts: str = "run_at", shard: str =
     write_partitioned(df.withColumns(parts), path, by, fmt=fmt, dynamic=True)
 
 
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """Every landed Parquet snapshot under ``path`` with their schemas merged.
+
+    A column that some snapshots lack is null in their rows; a column that
+    only newer snapshots carry is added.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 def write_many(base: DataFrame,
                outputs: Mapping[str, tuple[Callable[[DataFrame], DataFrame],
                                            Callable[[DataFrame, str], None]]],

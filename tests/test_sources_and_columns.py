@@ -111,3 +111,17 @@ def test_outer_merge_and_anti_join(spark):
     rows = spark.createDataFrame([("a", None), ("b", 1)], "x string, y int")
     existing = spark.createDataFrame([("a", None)], "x string, y int")
     assert [tuple(r) for r in anti_join_rows(rows, existing).collect()] == [("b", 1)]
+
+
+def test_landed_snapshots_merge_their_columns(spark, tmp_dir):
+    from lakelayer.sources.files import read_landed
+    path = os.path.join(tmp_dir, "landing")
+    hour1 = dt.datetime(2022, 8, 1, 13, tzinfo=UTC)
+    hour2 = dt.datetime(2022, 8, 1, 14, tzinfo=UTC)
+    land_snapshot(spark.createDataFrame([(1, hour1, 2.5)],
+                                        "shard int, run_at timestamp, wind_gust double"), path)
+    land_snapshot(spark.createDataFrame([(1, hour2, "x")],
+                                        "shard int, run_at timestamp, extra string"), path)
+    rows = {r.run_hour: r for r in read_landed(spark, path).collect()}
+    assert (rows[13].wind_gust, rows[13].extra) == (2.5, None)
+    assert (rows[14].wind_gust, rows[14].extra) == (None, "x")
