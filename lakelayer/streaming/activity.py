@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from lakelayer.plans import activity as plan
 from lakelayer.schemas import GH_EVENT
@@ -41,9 +42,36 @@ def hourly_counts_stream(spark: SparkSession, source: str, gold_path: str, check
     run_to_end(writer, checkpoint)
 
 
-def current_hourly_counts(spark: SparkSession, gold_path: str) -> DataFrame:
-    """Latest count of every (hour, event type) group in the log."""
+def current_hourly_counts(spark: SparkSession, gold_path: str,
+                          snapshot_root: str | None = None) -> DataFrame:
+    """Latest count of every (hour, event type) group.
+
+    With ``snapshot_root``, the newest compacted snapshot stands in for the
+    log batches it covers, so the read does not grow with the stream's age.
+    """
     log = spark.read.parquet(gold_path)
+    if snapshot_root is not None:
+        try:
+            snaps = spark.read.parquet(snapshot_root)
+        except AnalysisException:
+            snaps = None
+        if snaps is not None:
+            latest = snaps.agg(F.max("through")).first()[0]
+            base = (snaps.where(F.col("through") == latest).drop("through")
+                    .withColumn(BATCH, F.lit(latest).cast("bigint")))
+            log = log.where(F.col(BATCH) > latest).unionByName(base, allowMissingColumns=True)
     keys = [*plan.HOUR_KEYS, "event_type"]
     return log.groupBy(*keys).agg(F.max_by("count", BATCH).alias("count")).select(
         *[F.col(k).cast("int") if k != "event_type" else F.col(k) for k in keys], "count")
+
+
+def compact_hourly_counts(spark: SparkSession, gold_path: str, snapshot_root: str) -> int:
+    """Fold the log into a snapshot ``<snapshot_root>/through=<last batch>``.
+
+    Later reads start from the newest snapshot; the log itself is left as it
+    is. Returns the last batch the snapshot covers.
+    """
+    through = spark.read.parquet(gold_path).agg(F.max(BATCH)).first()[0]
+    current = current_hourly_counts(spark, gold_path, snapshot_root)
+    current.write.mode("overwrite").parquet(f"{snapshot_root}/through={through}")
+    return through

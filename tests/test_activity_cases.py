@@ -126,3 +126,25 @@ def test_top_event_hours_ranks_by_count_then_keys(raw):
 def test_silver_is_one_projection_without_join(raw):
     plan_text = plan.event_silver(raw(event("1")))._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan_text and "Exchange" not in plan_text
+
+
+def test_hourly_count_stream_with_compaction(spark, raw, tmp_dir):
+    from lakelayer.streaming.activity import (
+        compact_hourly_counts, current_hourly_counts, hourly_counts_stream,
+    )
+    landing, gold = f"{tmp_dir}/landing", f"{tmp_dir}/gold"
+    snaps, ck = f"{tmp_dir}/snapshots", f"{tmp_dir}/ck"
+
+    def land(name, *events):
+        raw(*events).coalesce(1).write.parquet(f"{landing}/{name}")
+
+    land("a", event("1"), event("2"), event("3", created="2020-01-03T15:00:00Z"))
+    hourly_counts_stream(spark, f"{landing}/*/*.parquet", gold, ck)
+    compact_hourly_counts(spark, gold, snaps)
+    # A late file: its event belongs to hour 14, the hour it was created in.
+    land("b", event("4"))
+    hourly_counts_stream(spark, f"{landing}/*/*.parquet", gold, ck)
+    plain = sorted((r.hour, r["count"]) for r in current_hourly_counts(spark, gold).collect())
+    compacted = sorted((r.hour, r["count"])
+                       for r in current_hourly_counts(spark, gold, snaps).collect())
+    assert plain == compacted == [(14, 3), (15, 1)]
