@@ -289,3 +289,20 @@ def test_latest_notice_wins_per_landing_key(spark):
 def test_time_key_skips_null_parts(spark):
     df = spark.createDataFrame([(2022, None, 5, 3)], "y int, m int, d int, h int")
     assert df.select(time_key("y", "m", "d", "h")).first()[0] == "2022-5-3"
+
+
+def test_backfill_twice_leaves_the_same_tables(spark, data_dir, tmp_dir):
+    from lakelayer.jobs import environment
+    root = os.path.join(data_dir, "sf0.001")
+    gold = os.path.join(tmp_dir, "gold")
+    silver = environment.readings(spark, root)
+
+    def tables():
+        return [sorted(map(repr, spark.read.parquet(f"{gold}/{t}").collect()))
+                for t in ("air_fact", "air_location", "air_time")]
+
+    incremental.air_backfill(spark, silver, gold)
+    first = tables()
+    incremental.air_backfill(spark, silver, gold)
+    assert tables() == first
+    assert len(first[0]) == environment.air_fact(spark, root).count()
