@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -15,11 +15,6 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # Coalesced shuffle partitions may be small: a write fanning out to many
-    # table partitions then still uses every core. Large shuffles are sized by
-    # the advisory partition size as usual.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -46,32 +41,29 @@ def use_job_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
+#: Local work folders made by this process, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when the session names none, as in local runs and tests, a fresh folder is
-    created and registered as the checkpoint dir.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. Only
+    local sessions that name neither get a fresh folder on this machine; on a
+    cluster the setting is required, as executors do not share local disks.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        current = sc.getCheckpointDir()
-        root = os.path.dirname(current) if current else None
+    root = (sc.getConf().get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.checkpoint.dir", None)
+            or _LOCAL_ROOTS.get(sc.applicationId) or sc.getCheckpointDir())
     if not root:
-        root = tempfile.mkdtemp(prefix="lakelayer-")
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = _LOCAL_ROOTS[sc.applicationId] = f"file://{tempfile.mkdtemp(prefix='lakelayer-')}"
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under :func:`shared_root` for one run of a job."""
-    path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
-    return path
+    """A unique path under :func:`shared_root` for one run of a job (made on first write)."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

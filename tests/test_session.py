@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from lakelayer.session import new_work_dir, shared_root, use_job_settings
 
 
@@ -12,10 +10,9 @@ def test_work_dirs_live_under_the_shared_root(spark):
     first, second = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert first != second
     for path in (first, second):
-        assert path.startswith(root + "/job-") and os.path.isdir(path.replace("file:", ""))
+        assert path.startswith(root + "/job-")
 
 
 def test_job_settings_pin_utc(spark):
     use_job_settings(spark)
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
-    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "dynamic"
