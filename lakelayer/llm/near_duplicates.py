@@ -30,6 +30,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 BANDS = 16
 BAND_ROWS = 4
+#: Nodes on either side of one block comparison.
+REST_BLOCK = 256
+MEMBER_BLOCK = 1024
 
 
 def _ranks(places: np.ndarray) -> np.ndarray:
@@ -129,6 +132,61 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return joined.mapInArrow(run, "a string, b string")
 
 
+def _remaining_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between the components that share a bucket.
+
+    ``members (bucket, node, label)`` are the nodes of each bucket with their
+    components so far. A bucket's largest component is connected already, so only
+    the nodes outside it are compared with all. Both sides are dealt out in
+    blocks; a task compares two blocks at a time and reports one link for a node
+    and a component, however many there are.
+    """
+    spread = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"))
+    spread = spread.groupBy("bucket").agg(F.max_by("label", F.struct("size", "label")).alias("main"),
+                                          F.max("size").alias("largest"), F.sum("size").alias("all")).where("largest < all")
+    rest_blocks = F.ceil((F.col("all") - F.col("largest")) / REST_BLOCK).cast("int")
+    all_blocks = F.ceil(F.col("all") / MEMBER_BLOCK).cast("int")
+    opened = members.join(spread, "bucket").withColumns({"rest_blocks": rest_blocks, "all_blocks": all_blocks})
+    block = F.xxhash64("node")
+    probes = opened.where("label != main").select(
+        "bucket", "node", "label", F.lit(True).alias("probe"), F.pmod(block, "rest_blocks").cast("int").alias("x"),
+        F.explode(F.sequence(F.lit(0), F.col("all_blocks") - 1)).alias("y"))
+    others = opened.select(
+        "bucket", "node", "label", F.lit(False).alias("probe"),
+        F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)).alias("x"), F.pmod(block, "all_blocks").cast("int").alias("y"))
+    placed = probes.union(others).select(F.xxhash64("bucket", "x", "y").alias("block"), "node", "label", "probe")
+
+    def run(table: pa.Table) -> pa.Table:
+        frame = table.select(["block", "node", "label", "probe"]).to_pandas()
+        nodes, first = np.unique(frame["node"].to_numpy(dtype=str), return_index=True)
+        sets: list[np.ndarray] = []
+        for batch in table.select(["text"]).take(pa.array(first)).to_batches():
+            for part in text_slices(batch):
+                sets += _shingle_sets(part.column("text"), size)
+        a, b = [], []
+        for _, part in frame.groupby("block"):
+            probes, others = part[part["probe"]], part[~part["probe"]]
+            if probes.empty or others.empty:
+                continue
+            theirs = [sets[i] for i in np.searchsorted(nodes, others["node"].to_numpy(dtype=str))]
+            lengths = np.array([len(s) for s in theirs])
+            known, place = np.unique(np.concatenate(theirs), return_inverse=True)
+            at = np.cumsum(lengths) - lengths
+            for node, label in zip(probes["node"], probes["label"]):
+                own = sets[int(np.searchsorted(nodes, node))]
+                held = np.isin(known, own, assume_unique=True)
+                both = np.add.reduceat(held[place].astype(np.int64), at)
+                linked = others[(100 * both >= percent * (len(own) + lengths - both)) & (others["label"] != label).to_numpy()]
+                linked = linked.drop_duplicates("label")["node"]
+                a += [node] * len(linked)
+                b += list(linked)
+        return pa.table({"a": pa.array(a, pa.string()), "b": pa.array(b, pa.string())})
+
+    # Small blocks travel together, so that a group is worth starting.
+    cell = F.pmod(F.col("block"), F.lit(max(1, placed.count() // MEMBER_BLOCK)))
+    return placed.join(texts, "node").groupBy(cell.alias("cell")).applyInArrow(run, "a string, b string")
+
+
 def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = SHINGLE_WORDS,
                     percent: int = SIMILARITY_PERCENT, bands: int = BANDS,
                     band_rows: int = BAND_ROWS, leader_rounds: int = 2) -> DataFrame:
@@ -152,7 +210,6 @@ def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = SHING
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = work.save(placed.join(shared.select("bucket"), "bucket"), "members")
     texts = work.save(_texts_of(docs, nodes.join(members.select("node").distinct(), "node", "left_semi")), "texts")
-    similar_size = f"100 * least(n, m) >= {percent} * greatest(n, m)"
 
     labels = None
     for turn in range(leader_rounds + 1):
@@ -167,19 +224,11 @@ def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = SHING
             pairs = current.join(leaders.select("bucket", F.col("leader.node").alias("a"),
                                                 F.col("leader.n").alias("m"),
                                                 F.col("leader.label").alias("other")), "bucket")
-            pairs = pairs.where(f"label != other and {similar_size}").select("a", F.col("node").alias("b"))
+            pairs = pairs.where(f"label != other and 100 * least(n, m) >= {percent} * greatest(n, m)")
+            found = _confirmed(pairs.select("a", F.col("node").alias("b")).distinct(), texts, shingle_words, percent)
         else:
-            # What a bucket's largest component holds is connected; compare the rest with all.
-            sizes = current.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"))
-            main = sizes.groupBy("bucket").agg(F.max_by("label", F.struct("size", "label")).alias("main"),
-                                               F.count(F.lit(1)).alias("parts")).where("parts > 1")
-            open_members = work.save(current.join(main, "bucket"), "open")
-            rest = open_members.where("label != main").select(
-                "bucket", F.col("node").alias("a"), F.col("n").alias("m"), F.col("label").alias("other"))
-            pairs = open_members.join(rest, "bucket").where(
-                f"label != other and {similar_size} and (label = main or node > a)").select(
-                "a", F.col("node").alias("b"))
-        found = work.save(_confirmed(pairs.distinct(), texts, shingle_words, percent), "confirmed")
+            found = _remaining_links(work.save(current, "labelled"), texts, shingle_words, percent)
+        found = work.save(found, "links")
         if labels is None or not found.isEmpty():
             # Earlier links are as good as the stars they made.
             stars = found if labels is None else found.union(labels.toDF("a", "b"))
