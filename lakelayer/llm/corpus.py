@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelayer.session import new_work_dir
@@ -43,3 +43,18 @@ class Workspace:
         path = f"{self.path}/{self._tables:03d}-{name}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+def repeat_documents(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each document of ``docs`` as often as ``copies (doc_id, text_hash, copies)`` says.
+
+    ``text_hash`` is ``xxhash64(text)``. Documents that ``copies`` does not name are
+    dropped; rows that agree in id and text count as one document.
+    """
+    times = copies.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("copies").alias("_n"))
+    joined = docs.withColumn("_text_hash", F.xxhash64("text")).join(
+        times, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
+    # The join has brought equal keys together in order, so this needs no further sort.
+    first = F.row_number().over(Window.partitionBy("_id", "_hash").orderBy("_hash"))
+    return (joined.withColumn("_row", first).where("_row = 1")
+            .withColumn("_copy", F.explode(F.expr("array_repeat(1, cast(_n as int))"))).select(*docs.columns))

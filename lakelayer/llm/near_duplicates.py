@@ -20,10 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from lakelayer.llm.components import connected_components
-from lakelayer.llm.corpus import Workspace, documents
+from lakelayer.llm.corpus import Workspace, documents, repeat_documents
 from lakelayer.llm.hashing import mix, shingles, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
@@ -256,9 +255,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Of rows repeated whole, one stays. Documents without words all stay.
     """
     found = near_duplicates(docs, Workspace(spark, "near-duplicates"))
-    kept = found.where("kept").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.max("n_shingles").alias("_n"))
-    joined = docs.withColumn("_text_hash", F.xxhash64("text")).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-    copy = Window.partitionBy("_id", "_hash").orderBy("_hash")
-    return joined.withColumn("_copy", F.row_number().over(copy)).where("_copy = 1 or _n = 0").select(*docs.columns)
+    kept = found.where("kept").groupBy("doc_id", "text_hash").agg(
+        F.when(F.max("n_shingles") > 0, 1).otherwise(F.count(F.lit(1))).alias("copies"))
+    return repeat_documents(docs, kept)
