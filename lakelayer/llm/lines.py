@@ -16,7 +16,7 @@ from lakelayer.llm.corpus import SPACE, Workspace, ascii_lower, documents
 
 SIMILARITY_PERCENT = 80
 #: Words are counted in this many buckets; only the order of tokens depends on it.
-RARITY_BUCKETS = 1 << 14
+RARITY_BUCKETS = 1 << 17
 
 
 def _words(line: Column) -> Column:
@@ -43,7 +43,7 @@ def repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_P
     """``doc_id, text_hash, kept`` for each document with lines to keep: their numbers from 0.
 
     A line goes when an earlier line has a Jaccard similarity of ``percent`` % or
-    more; earlier means a smaller (doc_id, text hash, line number), null ids first.
+    more; earlier means a smaller doc_id, then line number, null ids first.
     """
     place = _rarity(docs, buckets)
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -56,10 +56,11 @@ def repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_P
                          n.alias("n"), F.slice("tokens", F.lit(1), n - F.ceil(n * percent / F.lit(100.0)).cast("int") + 1).alias("prefix"))
     # Equal sets are one node, which stands where it occurs first.
     sets = work.save(lines.groupBy("id", "n").agg(
-        F.min(F.struct("doc_id", "text_hash", "line_no", "line_hash")).alias("at"), F.first("prefix").alias("prefix")), "sets")
-    postings = sets.select("id", "n", F.struct("at.doc_id", "at.text_hash", "at.line_no", "id").alias("at"), F.explode("prefix").alias("token"))
+        F.min(F.struct("doc_id", "line_no", "text_hash", "line_hash")).alias("at"), F.first("prefix").alias("prefix")), "sets")
+    postings = sets.select("n", F.struct("at.doc_id", "at.line_no", "id").alias("at"), F.explode("prefix").alias("token"))
     shared = postings.groupBy("token").agg(F.min(F.struct("at", "n")).alias("first"), F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
-    postings = work.save(postings.join(shared, "token"), "postings")
+    shared = work.save(shared.select("token", "first"), "shared")
+    postings = work.save(postings.join(shared.select("token"), "token"), "postings")
 
     def matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
         """Sets of ``later (token, id, n, at)`` that nearly repeat one of ``earlier (token, b, m, before)``."""
@@ -79,11 +80,11 @@ def repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_P
 
     # Most repeats show against the first line with a shared word. That settles large
     # groups of near copies in proportion to their size; only the rest meets all lines.
-    later = postings.select("token", "id", "n", "at")
+    later = postings.select("token", F.col("at.id").alias("id"), "n", "at")
     first = shared.select("token", F.col("first.at.id").alias("b"), F.col("first.n").alias("m"), F.col("first.at").alias("before"))
     repeats = work.save(matches(later, first), "repeats")
     rest = later.join(repeats, "id", "left_anti")
-    everyone = postings.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("at").alias("before"))
+    everyone = postings.select("token", F.col("at.id").alias("b"), F.col("n").alias("m"), F.col("at").alias("before"))
     repeats = repeats.union(matches(rest, everyone))
     return sets.join(repeats, "id", "left_anti").groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.line_no").alias("kept"))
 
