@@ -60,9 +60,11 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    # Whole-number shares: floor(count * budget / total), in Python's exact integers.
-    take = np.array([int(n) * budget // total for n in counts], dtype=np.int64)
-    rest = budget - int((take * lengths).sum())
+    # Each length's share to the nearest document, long ones first while they fit.
+    take, rest = np.zeros(len(counts), dtype=np.int64), budget
+    for i in np.argsort(-lengths, kind="stable"):
+        take[i] = min((2 * int(counts[i]) * budget + total) // (2 * total), rest // int(lengths[i]))
+        rest -= int(take[i]) * int(lengths[i])
     for i in np.argsort(-lengths, kind="stable"):
         if rest <= KNAPSACK_WORDS:
             break
