@@ -22,13 +22,27 @@ def parse_instant(c: Column | str, strict: bool = False) -> Column:
     Null, empty or unreadable text gives null; ``strict`` raises instead.
     """
     c = _col(c)
-    return F.to_timestamp(c) if strict else F.try_to_timestamp(c)
+    if strict:
+        return F.to_timestamp(c)
+    # Spark also reads parts of a timestamp, such as a time without its day.
+    full = c.cast("string").rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|UTC|[+-]\d{2}:?\d{2})?\s*$")
+    return F.when(full, F.try_to_timestamp(c))
 
 
 def parse_local_timestamp(c: Column | str, strict: bool = False) -> Column:
     """``YYYY-MM-DD`` (midnight) or ``YYYY-MM-DD HH:MM:SS`` → zone-less timestamp."""
     c = _col(c)
-    return c.cast("timestamp_ntz") if strict else c.try_cast("timestamp_ntz")
+    if strict:
+        return c.cast("timestamp_ntz")
+    full = c.cast("string").rlike(r"^\s*\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?\s*$")
+    return F.when(full, c.try_cast("timestamp_ntz"))
+
+
+def numeric_text(c: Column | str) -> Column:
+    """Decimal number text → finite double; any other text (``nan``, ``1d``) gives null."""
+    c = _col(c)
+    value = F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def add_date_parts(df: DataFrame, ts: str, parts: Iterable[str] = ("year", "month", "day"),
@@ -52,11 +66,11 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 def round_coordinate(c: Column | str, places: int = 4) -> Column:
     """Round half away from zero to ``places`` decimals, on the decimal value.
 
-    Doubles are cast to ``decimal(12,8)`` first, so ties round the same way
+    Doubles are cast to ``decimal(38,30)`` first, so ties round the same way
     whatever the binary expansion of the double is. Result is a decimal; cast
     it to double for storage or format it for keys.
     """
-    return F.round(_col(c).cast("decimal(12,8)"), places)
+    return F.round(_col(c).cast("decimal(38,30)"), places)
 
 
 def time_key(year: Column | str, month: Column | str, day: Column | str,

@@ -128,7 +128,7 @@ def event_schema_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type and non-null count of every field path of the raw archive."""
     from lakelayer.operators.profiling import profile
 
-    prof = profile(raw_events(spark, root), nested=True, nan_is_missing=False)
+    prof = profile(table(spark, root, "gh_events"), nested=True, nan_is_missing=False)
     return prof.select(F.col("column_name").alias("field_path"), "data_type", "rows", "non_null")
 
 

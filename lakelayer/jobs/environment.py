@@ -17,7 +17,7 @@ from lakelayer.jobs.common import read_back, start, table
 from lakelayer.operators.aggregates import MARK_FLOOR, high_water_mark
 from lakelayer.plans import air, notices, weather
 from lakelayer.schemas import (
-    AIR_SILVER, OBJECT_NOTICE, PLACE_CANDIDATE, WEATHER_RESPONSE, WEATHER_SILVER, WEATHER_SITE,
+    AIR_SILVER, AIR_SILVER_STORED, OBJECT_NOTICE, PLACE_CANDIDATE, WEATHER_RESPONSE, WEATHER_SILVER, WEATHER_SITE,
 )
 from lakelayer.sources.files import (
     append_table, coordinates_by_position, land_snapshot, write_table,
@@ -29,11 +29,15 @@ DEFAULT_NEW_FILES_MARK = datetime(2022, 10, 1, tzinfo=timezone.utc)
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    return table(spark, root, "air_readings", AIR_SILVER)
+    """Air readings, whichever spelling of the measure names their files use."""
+    stored = table(spark, root, "air_readings", AIR_SILVER_STORED)
+    return air.normalize_measure_names(stored).select(*AIR_SILVER.fieldNames())
 
 
 def responses(spark: SparkSession, root: str) -> DataFrame:
-    return table(spark, root, "weather_responses", WEATHER_RESPONSE)
+    """Weather responses as stored, new fields included; declared columns that are absent are null."""
+    stored = table(spark, root, "weather_responses")
+    return stored.withColumns({f.name: F.lit(None).cast(f.dataType) for f in WEATHER_RESPONSE if f.name not in stored.columns})
 
 
 def weather_fact_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +154,7 @@ def new_air_files_after_mark(spark: SparkSession, root: str,
 # ----------------------------------------------------------------- weather
 def site_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """Latitude and longitude of every listed site, by column position."""
-    return coordinates_by_position(table(spark, root, "weather_sites", WEATHER_SITE), "shard")
+    return coordinates_by_position(table(spark, root, "weather_sites"), "shard")
 
 
 def resolve_places(spark: SparkSession, root: str) -> DataFrame:

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayer.jobs.activity import silver_events
-from lakelayer.jobs.common import table
-from lakelayer.operators.language import WordProfiles, train_word_profiles
+from lakelayer.jobs.common import start, table
+from lakelayer.operators.language import WordProfiles, detect_language, train_word_profiles
 from lakelayer.plans import activity as plan
 from lakelayer.schemas import DOCUMENT
-from lakelayer.sources.files import list_files
+from lakelayer.sources.files import list_files, write_table
 
 
-#: Trained profiles per documents table version, so the jobs of one session
+#: Tables of trained profiles per documents table version, so the jobs of one session
 #: train once per version of the labelled documents.
-_PROFILES: dict[tuple, WordProfiles] = {}
+_PROFILES: dict[tuple, str] = {}
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +31,7 @@ def _version(spark: SparkSession, root: str) -> tuple:
     path = f"{root.rstrip('/')}/documents.parquet"
     files = list_files(spark, path).agg(F.count(F.lit(1)), F.sum("length"),
                                         F.max("modificationTime")).first()
-    return (path, *files)
+    return (spark.sparkContext.applicationId, path, *files)
 
 
 def train(spark: SparkSession, root: str) -> WordProfiles:
@@ -39,8 +39,10 @@ def train(spark: SparkSession, root: str) -> WordProfiles:
     key = _version(spark, root)
     if key not in _PROFILES:
         docs = documents(spark, root).where(F.col("doc_id") % 2 == 0)
-        _PROFILES[key] = train_word_profiles(docs, "text", "lang")
-    return _PROFILES[key]
+        path = f"{start(spark, 'language')}/profiles"
+        write_table(train_word_profiles(docs, "text", "lang").table, path)
+        _PROFILES[key] = path
+    return WordProfiles(spark.read.parquet(_PROFILES[key]))
 
 
 def message_language(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +60,7 @@ def language_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy per true language on the held-out odd-id documents."""
     profiles = train(spark, root)
     held_out = documents(spark, root).where(F.col("doc_id") % 2 == 1)
-    labelled = held_out.withColumn("predicted", profiles.label("text"))
+    labelled = detect_language(held_out, "text", profiles, "predicted")
     return labelled.groupBy("lang").agg(
         F.count(F.lit(1)).alias("documents"),
         F.count(F.when(F.col("predicted") == F.col("lang"), 1)).alias("correct"),

@@ -13,13 +13,12 @@ from lakelayer.operators.ordering import head, head_sorted, sort_by, top_k
 from lakelayer.operators.periods import period_averages
 from lakelayer.operators.profiling import describe, exact_quantiles, profile
 from lakelayer.operators.relational import (
-    anti_join_rows, broadcast_if_small, left_join, null_safe_join, outer_merge, union_by_name,
+    anti_join_rows, left_join, null_safe_join, outer_merge, union_by_name,
     union_years,
 )
 
 __all__ = [
-    "MARK_FLOOR", "WordProfiles", "aggregate", "anti_join_rows", "approx_quantiles",
-    "broadcast_if_small", "build_dimension", "cast_columns", "count_by", "dedupe_first",
+    "MARK_FLOOR", "WordProfiles", "aggregate", "anti_join_rows", "approx_quantiles", "build_dimension", "cast_columns", "count_by", "dedupe_first",
     "derive", "describe", "detect_language", "distinct_rows", "drop_columns", "exact_quantiles",
     "drop_index_column", "extract_fields", "fill_nulls", "filter_in", "filter_period",
     "flatten", "head", "head_sorted", "high_water_mark", "left_join", "null_safe_join",

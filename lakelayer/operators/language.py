@@ -1,30 +1,18 @@
 """Language labelling from word profiles learned with Spark.
 
-Training counts words per labelled language (one distributed aggregation),
-keeps the ``top_n`` most frequent words of each language as the vocabulary
-(a salted two-round top-n, so no language is ranked whole in one task) and
-turns the counts into smoothed log-probabilities, naive-Bayes style.
-
-The trained model is bounded — at most ``top_n`` words per language, and at
-most ``max_languages`` languages — so it travels with the labelling tasks.
-Labelling needs no shuffle and no join: Spark splits the text into words and
-an Arrow-batched pandas function scores each batch against the model's hash
-index (a literal map in the plan would be searched linearly per word).
+Training counts every word of every labelled language. A text gets the language
+under which its known words are most likely, naive-Bayes style. The profiles are a
+table and texts meet them in a join on the word, so neither the vocabulary nor the
+number of languages is limited, and nothing is gathered on the driver.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelayer.operators.aggregates import top_n_per_group
-
 WORD_SPLIT = r"[^\p{L}]+"
 
 
@@ -37,76 +25,40 @@ def words(text: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class WordProfiles:
-    """Per-language log-probabilities over a shared, bounded vocabulary."""
-
-    languages: tuple[str, ...]
-    weights: dict[str, tuple[float, ...]]
-
-    def label(self, text: Column | str) -> Column:
-        """Best language of ``text``; null when it holds no known word.
-
-        Words are split by Spark; scoring runs in Arrow batches: each batch's
-        words are exploded once and looked up in the model's hash index, and
-        the per-row sums are a vectorised group-by. Ties go to the smallest
-        language code.
-        """
-        vocab = {w: i for i, w in enumerate(sorted(self.weights))}
-        matrix = np.array([self.weights[w] for w in sorted(self.weights)], dtype="float64")
-        langs = np.array(self.languages, dtype=object)
-
-        @F.pandas_udf("string")
-        def best_language(batch: pd.Series) -> pd.Series:
-            out = pd.Series([None] * len(batch), index=batch.index, dtype=object)
-            exploded = batch.explode().dropna()
-            if exploded.empty:
-                return out
-            index = exploded.map(vocab).dropna().astype("int64")
-            if index.empty:
-                return out
-            sums = pd.DataFrame(matrix[index.to_numpy()], index=index.index).groupby(level=0).sum()
-            out.loc[sums.index] = langs[sums.to_numpy().argmax(axis=1)]
-            return out
-
-        return best_language(words(text))
-
-
-def train_word_profiles(docs: DataFrame, text_col: str = "text", label_col: str = "lang",
-                        top_n: int = 300, max_languages: int = 64,
-                        salt_buckets: int = 32) -> WordProfiles:
+    """``table (word, languages)``: per language that uses the word, ``gain`` and ``cost``.
+
+    A text's score for a language is the sum of its words' gains, the logs of their
+    smoothed counts, less ``cost``, the log of the language's size, per known word.
+    """
+
+    table: DataFrame
+
+    def labels(self, texts: DataFrame, text_col: str) -> DataFrame:
+        """``text, language`` for the distinct texts that hold a known word."""
+        split = texts.select(F.col(text_col).alias("text")).where("text is not null").distinct()
+        known = split.select("text", F.explode(words("text")).alias("word")).join(self.table, "word")
+        known = known.select(F.xxhash64("text").alias("id"), "text", "languages")
+        sizes = known.groupBy("id", "text").agg(F.count(F.lit(1)).alias("known"))
+        sums = known.select("id", "text", F.explode("languages").alias("l")).groupBy("id", "text", "l.language").agg(
+            F.sum("l.gain").alias("gain"), F.first("l.cost").alias("cost"))
+        score = F.col("known") * F.col("cost") - F.col("gain")
+        return sums.join(sizes, ["id", "text"]).groupBy("id", "text").agg(
+            F.min_by("language", F.struct(score, "language")).alias("language")).select("text", "language")
+
+
+def train_word_profiles(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> WordProfiles:
     """Learn :class:`WordProfiles` from labelled documents."""
-    tokens = docs.where(F.col(label_col).isNotNull()).select(
-        F.col(label_col).alias("lang"), F.explode(words(text_col)).alias("word"))
-    # Word counts per language are used three times below; keep them rather
-    # than tokenising the corpus again. They hold one row per (language, word).
-    counts = tokens.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).persist()
-    try:
-        totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-        lang_totals = {r["lang"]: r["total"] for r in totals.limit(max_languages + 1).collect()}
-        if len(lang_totals) > max_languages:
-            raise ValueError(f"more than {max_languages} languages exceed the model bound")
-        top = top_n_per_group(counts, ["lang"], [F.desc("n"), F.asc("word")], top_n,
-                              salt_buckets=salt_buckets, salt_on=["word"])
-        vocab = top.select("word").distinct()
-        # Counts of the vocabulary words in every language; the vocabulary holds
-        # at most top_n words per language, so this table is bounded too.
-        bound = top_n * len(lang_totals) * len(lang_totals)
-        seen = counts.join(F.broadcast(vocab), "word").limit(bound + 1).collect()
-    finally:
-        counts.unpersist()
-    if len(seen) > bound:
-        raise ValueError("language model exceeds its size bound")
-    languages = tuple(sorted(lang_totals))
-    vocab_words = sorted({r["word"] for r in seen})
-    n = {(r["word"], r["lang"]): r["n"] for r in seen}
-    weights = {
-        w: [math.log((n.get((w, lang), 0) + 1.0) / (lang_totals[lang] + len(vocab_words)))
-            for lang in languages]
-        for w in vocab_words
-    }
-    return WordProfiles(languages, {w: tuple(v) for w, v in weights.items()})
-
-
-def detect_language(df: DataFrame, text_col: str, profiles: WordProfiles,
-                    out_col: str = "language") -> DataFrame:
-    """Add ``out_col`` with the best language of ``text_col`` (null if no known word)."""
-    return df.withColumn(out_col, profiles.label(text_col))
+    counts = docs.where(F.col(label_col).isNotNull()).select(
+        F.col(label_col).alias("language"), F.explode(words(text_col)).alias("word")).groupBy("language", "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    sizes = counts.groupBy("language").agg(F.sum("n").alias("total"))
+    vocabulary = counts.agg(F.count_distinct("word").alias("words"))
+    costs = sizes.select("language", F.log(F.col("total") + vocabulary.scalar()).alias("cost"))
+    rows = counts.join(costs, "language").select("word", F.struct("language", F.log(F.col("n") + 1).alias("gain"), "cost").alias("l"))
+    return WordProfiles(rows.groupBy("word").agg(F.collect_list("l").alias("languages")))
+
+
+def detect_language(df: DataFrame, text_col: str, profiles: WordProfiles, out_col: str = "language") -> DataFrame:
+    """Add ``out_col`` with the best language of ``text_col`` (null if no known word; ties go to the smallest code)."""
+    found = profiles.labels(df, text_col).toDF("_text", out_col)
+    return df.join(found, df[text_col] == found["_text"], "left").drop("_text")

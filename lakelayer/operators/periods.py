@@ -20,7 +20,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakelayer.operators.relational import broadcast_if_small
 
 #: Exact sum type for measures: 18 decimals, magnitudes to 1e20.
 SUM_TYPE = "decimal(38,18)"
@@ -57,7 +56,7 @@ def period_averages(df: DataFrame, entity: str, measures: Sequence[str],
                      .alias(name.format(measure=m, grain=grain)) for m in measures]
     table = base.select(*base_keys, *averages)
     target = df if rows is None else rows
-    return _null_safe_left(target, broadcast_if_small(table), base_keys)
+    return _null_safe_left(target, (table), base_keys)
 
 
 def _null_safe_left(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

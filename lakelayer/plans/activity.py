@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakelayer.functions.scalars import parse_instant, pluck
 from lakelayer.operators.aggregates import build_dimension, count_by
+from lakelayer.functions.scalars import numeric_text
 from lakelayer.operators.language import WordProfiles, detect_language
 from lakelayer.operators.ordering import top_k
 
@@ -102,8 +103,8 @@ def activity_per_user(silver: DataFrame) -> DataFrame:
     return (with_hour(silver).groupBy(*HOUR_KEYS, "actor_login").agg(
         F.count("event_type").alias("n_event_type"), F.count("push_id").alias("n_push_id"),
         F.count("pull_request").alias("n_pull_request"), F.count("size").alias("n_size"),
-        F.avg(F.col("ref").try_cast("double")).alias("avg_ref"),
-        F.avg(F.col("ref_type").try_cast("double")).alias("avg_ref_type"),
+        F.avg(numeric_text("ref")).alias("avg_ref"),
+        F.avg(numeric_text("ref_type")).alias("avg_ref_type"),
     ).orderBy("actor_login"))
 
 

@@ -34,6 +34,10 @@ TIME_COLUMNS = ["time_id", *CALENDAR]
 
 def normalize_measure_names(df: DataFrame) -> DataFrame:
     """Map measure names spelled with a space (``pm25 ppm``) to ``pm25_ppm``."""
+    for m in AIR_MEASURES:
+        old, new = f"{m} ppm", f"{m}_ppm"
+        if old in df.columns and new in df.columns:
+            df = df.withColumn(new, F.coalesce(new, f"`{old}`")).drop(old)
     return rename_columns(df, {f"{m} ppm": f"{m}_ppm" for m in AIR_MEASURES})
 
 

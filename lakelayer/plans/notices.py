@@ -17,7 +17,9 @@ _NOTICE = f"struct<Records: array<struct<s3: {_S3}, Sns: struct<Message: string>
 
 def parseable(body: str = "body"):
     """True when ``body`` is valid JSON."""
-    return F.try_parse_json(F.col(body)).isNotNull()
+    # As the only element of a list, so that text after the value does not pass.
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
 
 
 def parse_notices(notices: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

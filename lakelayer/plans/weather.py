@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lakelayer.functions.scalars import from_epoch, location_key, time_key
 from lakelayer.operators.columns import flatten, require
 from lakelayer.operators.periods import SUM_TYPE, exact_mean
-from lakelayer.operators.relational import broadcast_if_small
 
 SILVER_COLUMNS = ["lon", "lat", "temp", "feels_like", "humidity", "sea_level", "grnd_level",
                   "wind_speed", "wind_gust", "datetime"]
@@ -105,7 +104,7 @@ def poll_coverage(responses: DataFrame, sites: DataFrame) -> DataFrame:
     listed = sites.groupBy("shard").agg(F.count(F.lit(1)).alias("listed"))
     runs = responses.groupBy("shard", "run_at").agg(
         F.count(F.lit(1)).alias("responses"), F.countDistinct("id").alias("sites_responding"))
-    joined = runs.join(broadcast_if_small(listed), "shard", "left")
+    joined = runs.join(listed, "shard", "left")
     return joined.select(
         "shard", "run_at", F.coalesce("listed", F.lit(0)).alias("listed"), "responses",
         "sites_responding",

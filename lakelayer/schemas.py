@@ -80,6 +80,9 @@ AIR_SILVER = _struct(
     ("source_file", S), ("landed_at", T.TimestampType()),
 )
 
+#: Air readings as files may store them: with either spelling, or a mix of both.
+AIR_SILVER_STORED = T.StructType([*AIR_SILVER.fields, *[T.StructField(f"{m} ppm", D) for m in AIR_MEASURES]])
+
 WEATHER_RESPONSE = _struct(
     ("coord", _struct(("lon", D), ("lat", D))),
     ("weather", T.ArrayType(_struct(("id", L), ("main", S), ("description", S), ("icon", S)))),

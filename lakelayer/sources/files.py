@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any
+from zoneinfo import ZoneInfo
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,7 +111,10 @@ def read_modified_after(spark: SparkSession, path: str, since: Any, schema: T.St
     ``since`` is a ``datetime`` or ISO text read in the session time zone.
     The schema is required: with no matching file there is nothing to infer from.
     """
-    text = since.strftime("%Y-%m-%dT%H:%M:%S") if hasattr(since, "strftime") else str(since)
+    if getattr(since, "tzinfo", None) is not None:
+        zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
+        since = since.astimezone(zone)
+    text = since.strftime("%Y-%m-%dT%H:%M:%S.%f") if hasattr(since, "strftime") else str(since)
     return (spark.read.format(fmt).schema(schema)
             .option("recursiveFileLookup", "true")
             .option("modifiedAfter", text).load(path))

@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from lakelayer.operators.aggregates import MARK_FLOOR
 from lakelayer.operators.relational import anti_join_rows
 from lakelayer.plans import air, weather
-from lakelayer.sources.files import append_table, write_partitioned
+from lakelayer.sources.files import append_table, write_partitioned, write_table
 
 
 def _utc(value: datetime | None) -> datetime | None:
@@ -36,7 +36,9 @@ def read_mark(spark: SparkSession, gold_root: str, table: str,
     """The load mark of one output table (``floor`` before its first load)."""
     try:
         row = spark.read.parquet(_mark_path(gold_root, table)).agg(F.max("mark")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return floor
     value = _utc(row[0]) if row else None
     return floor if value is None else max(value, floor)
@@ -52,7 +54,9 @@ def read_if_exists(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
     """A table written earlier, or None on the first run."""
     try:
         return spark.read.schema(like.schema).parquet(path).select(*like.columns)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -72,13 +76,30 @@ def publish_air(spark: SparkSession, enriched: DataFrame, gold_root: str) -> Non
                     by=["utc_year"])
 
 
+#: The air tables; each has its own mark.
+AIR_TABLES = ("air_fact", "air_location", "air_time")
+
+
+def _write_air_marks(spark: SparkSession, gold_root: str, mark: datetime) -> None:
+    for name in AIR_TABLES:
+        write_mark(spark, gold_root, name, mark)
+
+
 def air_backfill(spark: SparkSession, silver: DataFrame, gold_root: str, year: int = 2022,
                  months: Iterable[int] | None = (8, 9)) -> None:
-    """Rebuild the air star schema from every silver reading; rerunning changes nothing."""
+    """Replace all three air tables with what every silver reading gives; rerunning changes nothing."""
     published = _utc(silver.agg(F.max("landed_at")).first()[0])
-    publish_air(spark, air.air_enriched(silver, year, months), gold_root)
+    enriched = air.air_enriched(silver, year, months)
+    write_partitioned(air.air_fact(enriched), f"{gold_root}/air_fact", ["utc_year"], dynamic=False)
+    write_table(enriched.select(*air.LOCATION_COLUMNS).distinct(), f"{gold_root}/air_location")
+    write_partitioned(enriched.select(*air.TIME_COLUMNS).distinct(), f"{gold_root}/air_time", ["utc_year"], dynamic=False)
     if published is not None:
-        write_mark(spark, gold_root, "air_fact", published)
+        _write_air_marks(spark, gold_root, published)
+
+
+def _load_id(mark: datetime) -> int:
+    """A load is named by the mark it starts from, so that a retry replaces its own rows."""
+    return int(mark.timestamp() * 1_000_000)
 
 
 def load_new_files(spark: SparkSession, source: str, gold_root: str, table: str,
@@ -87,7 +108,9 @@ def load_new_files(spark: SparkSession, source: str, gold_root: str, table: str,
 
     The scan lists ``source`` once, keeping files modified strictly after the
     mark; the new mark is the latest modification time among the files that
-    scan read, taken from the scan's own file metadata. Returns False,
+    scan read, taken from the scan's own file metadata. Rows carry the load's id in
+    a partition column ``load``; a load repeated because its mark was never logged
+    replaces its own rows, later arrivals included. Returns False,
     changing nothing, when no file is new.
     """
     mark = read_mark(spark, gold_root, table)
@@ -97,7 +120,8 @@ def load_new_files(spark: SparkSession, source: str, gold_root: str, table: str,
     newest = _utc(new.agg(F.max("_metadata.file_modification_time")).first()[0])
     if newest is None:
         return False
-    append_table(transform(new), f"{gold_root}/{table}", by)
+    rows = transform(new).withColumn("load", F.lit(_load_id(mark)))
+    write_partitioned(rows, f"{gold_root}/{table}", [*by, "load"], dynamic=True)
     write_mark(spark, gold_root, table, newest)
     return True
 
@@ -112,7 +136,7 @@ def load_new_air_files(spark: SparkSession, silver: DataFrame, gold_root: str,
     the whole year, not only the new files. Returns False, changing nothing,
     when no file is new.
     """
-    mark = read_mark(spark, gold_root, "air_fact")
+    mark = min(read_mark(spark, gold_root, name) for name in AIR_TABLES)
     arrived = silver if until is None else silver.where(F.col("landed_at") <= F.lit(until))
     new = arrived.where(F.col("landed_at") > F.lit(mark))
     new_mark = _utc(new.agg(F.max("landed_at")).first()[0])
@@ -123,7 +147,7 @@ def load_new_air_files(spark: SparkSession, silver: DataFrame, gold_root: str,
         visible = arrived.where(F.col("landed_at") <= F.lit(new_mark))
         scope = visible.join(F.broadcast(touched), "utc_year", "left_semi")
         publish_air(spark, air.air_enriched(scope, year, months), gold_root)
-    write_mark(spark, gold_root, "air_fact", new_mark)
+    _write_air_marks(spark, gold_root, new_mark)
     return True
 
 
@@ -132,7 +156,7 @@ def load_new_weather_snapshots(spark: SparkSession, landed: DataFrame, gold_root
     """Append the weather fact of snapshots run strictly after the weather fact's own mark.
 
     Duplicates are removed within each load. Each load's rows go to their own
-    ``load=<mark>`` sub-partition under the ``time_id`` partitions, written
+    ``load=<mark before it>`` sub-partition under the ``time_id`` partitions, written
     with dynamic overwrite: if a load is repeated because its mark was never
     logged, it replaces its own rows instead of adding them twice. Returns
     False when nothing is new.
@@ -144,8 +168,7 @@ def load_new_weather_snapshots(spark: SparkSession, landed: DataFrame, gold_root
     if new_mark is None:
         return False
     fact = weather.weather_fact(weather.weather_silver(weather.weather_bronze(new)))
-    load_id = int(new_mark.timestamp() * 1_000_000)
-    write_partitioned(fact.withColumn("load", F.lit(load_id)), f"{gold_root}/weather_fact",
+    write_partitioned(fact.withColumn("load", F.lit(_load_id(mark))), f"{gold_root}/weather_fact",
                       ["time_id", "load"], dynamic=True)
     write_mark(spark, gold_root, "weather_fact", new_mark)
     return True

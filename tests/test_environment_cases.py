@@ -189,8 +189,17 @@ def test_language_labels_and_unknown_text(spark, data_dir):
     profiles = language.train(spark, os.path.join(data_dir, "sf0.01"))
     df = spark.createDataFrame([("Fix the typo in the readme and update the tests",), ("",),
                                 ("🙂 !!!",), (None,)], "message string")
-    assert [r.language for r in df.select(profiles.label("message").alias("language")).collect()] \
-        == ["en", None, None, None]
+    labelled = language.detect_language(df, "message", profiles)
+    assert {r.message: r.language for r in labelled.collect()} == {
+        "Fix the typo in the readme and update the tests": "en", "": None, "🙂 !!!": None, None: None}
+
+
+def test_rare_training_words_are_known(spark):
+    from lakelayer.operators.language import detect_language, train_word_profiles
+    docs = spark.createDataFrame([("the " * 500 + "zyzzyva", "en"), ("der " * 500, "de")], "text string, lang string")
+    df = spark.createDataFrame([("zyzzyva",), ("unknown",)], "message string")
+    assert {r.message: r.language for r in detect_language(df, "message", train_word_profiles(docs)).collect()} \
+        == {"zyzzyva": "en", "unknown": None}
 
 
 def test_load_new_files_by_modification_time(spark, tmp_dir):
