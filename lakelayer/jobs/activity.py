@@ -219,6 +219,16 @@ def build_activity_star(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def repo_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every name of each repository with the period it was in use."""
+    return plan.repo_name_history(silver_events(spark, root))
+
+
+def repo_contributors(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct commits per repository and author."""
+    return plan.repo_contributors(raw_events(spark, root))
+
+
 # ----------------------------------------------------------------- reference SQL
 #: Silver rows of the raw archive, as a DuckDB common table expression.
 SILVER_CTE = """
@@ -367,3 +377,28 @@ SELECT repo_id, year, month, day, count(*) AS events,
        count(DISTINCT actor_login) AS actors, count(DISTINCT repo_name) AS names
 FROM silver GROUP BY repo_id, year, month, day
 """
+
+REPO_NAME_HISTORY_SQL = SILVER_CTE + """, marked AS (
+  SELECT repo_id, repo_name, created_at,
+         coalesce(lag(repo_name) OVER w <> repo_name, true) AS renamed, row_number() OVER w AS place
+  FROM silver WHERE created_at IS NOT NULL
+  WINDOW w AS (PARTITION BY repo_id ORDER BY created_at, repo_name)
+), runs AS (
+  SELECT *, sum(CAST(renamed AS INTEGER)) OVER (PARTITION BY repo_id ORDER BY place) AS run FROM marked
+), periods AS (
+  SELECT repo_id, repo_name, run, min(created_at) AS valid_from, count(*) AS events
+  FROM runs GROUP BY repo_id, repo_name, run
+)
+SELECT repo_id, repo_name, valid_from,
+       lead(valid_from) OVER (PARTITION BY repo_id ORDER BY run) AS valid_to, events FROM periods
+"""
+
+REPO_CONTRIBUTORS_SQL = """
+WITH commits AS (
+  SELECT coalesce(repo.id, 0) AS repo_id, id, unnest(payload.commits) AS c,
+         try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') AS created_at FROM gh_events
+)
+SELECT repo_id, lower(c.author.email) AS author_email, count(DISTINCT c.sha) AS commits,
+       count(DISTINCT id) AS pushes, max(created_at) AS last_pushed_at
+FROM commits WHERE c IS NOT NULL GROUP BY ALL
+"""

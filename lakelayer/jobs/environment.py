@@ -121,6 +121,11 @@ def air_measure_summary(spark: SparkSession, root: str) -> DataFrame:
     return air.air_measure_summary(readings(spark, root))
 
 
+def air_particles_running_day(spark: SparkSession, root: str) -> DataFrame:
+    """Running 24-hour means of fine and coarse particles per location and hour."""
+    return air.running_day_means(readings(spark, root), {"pm25_ppm": "pm25", "pm10_ppm": "pm10"})
+
+
 def air_pm25_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate pm25 median and 90th percentile per location and month."""
     return air.air_pm25_quantiles(readings(spark, root))
@@ -440,3 +445,16 @@ SELECT r.shard, r.run_at, coalesce(l.listed, 0) AS listed, r.responses, r.sites_
        greatest(coalesce(l.listed, 0) - r.sites_responding, 0) AS missing
 FROM runs r LEFT JOIN listed l USING (shard)
 """
+
+AIR_PARTICLES_RUNNING_DAY_SQL = """
+WITH hourly AS (
+  SELECT location, try_strptime(concat_ws('-', utc_year, utc_month, utc_day, utc_hour), '%Y-%m-%d-%H') AS hour,
+         avg(DISTINCT CASE WHEN isfinite(pm25_ppm) THEN pm25_ppm END) AS pm25,
+         avg(DISTINCT CASE WHEN isfinite(pm10_ppm) THEN pm10_ppm END) AS pm10
+  FROM air_readings GROUP BY ALL
+)
+SELECT location, hour, avg(pm25) OVER w AS pm25_24h, count(pm25) OVER w AS pm25_hours,
+       avg(pm10) OVER w AS pm10_24h, count(pm10) OVER w AS pm10_hours
+FROM hourly WHERE hour IS NOT NULL
+WINDOW w AS (PARTITION BY location ORDER BY hour RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW)
+"""

@@ -7,7 +7,7 @@ batch and streaming runs share these transforms.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelayer.functions.scalars import parse_instant, pluck
@@ -93,9 +93,8 @@ def with_hour(silver: DataFrame) -> DataFrame:
 
 
 def events_per_hour(silver: DataFrame) -> DataFrame:
-    """Events per hour and type, largest first."""
-    counts = count_by(with_hour(silver), [*HOUR_KEYS, "event_type"])
-    return counts.orderBy(F.desc("count"))
+    """Events per hour and type."""
+    return count_by(with_hour(silver), [*HOUR_KEYS, "event_type"])
 
 
 def activity_per_user(silver: DataFrame) -> DataFrame:
@@ -104,18 +103,16 @@ def activity_per_user(silver: DataFrame) -> DataFrame:
         F.count("event_type").alias("n_event_type"), F.count("push_id").alias("n_push_id"),
         F.count("pull_request").alias("n_pull_request"), F.count("size").alias("n_size"),
         F.avg(numeric_text("ref")).alias("avg_ref"),
-        F.avg(numeric_text("ref_type")).alias("avg_ref_type"),
-    ).orderBy("actor_login"))
+        F.avg(numeric_text("ref_type")).alias("avg_ref_type")))
 
 
 def commits_per_push(silver: DataFrame) -> DataFrame:
-    """Push events per hour with the commit count the push reports, largest first."""
+    """Push events per hour with the commit count the push reports."""
     pushes = with_hour(silver).where(F.col("event_type") == "PushEvent")
     counted = pushes.groupBy(*HOUR_KEYS, "unique_id", "event_type", "size").agg(
         F.count(F.lit(1)).alias("count"))
-    return (counted.select(*HOUR_KEYS, "unique_id", "event_type",
-                           F.col("size").alias("num_commits"), "count")
-            .orderBy(F.desc_nulls_last("num_commits")))
+    return counted.select(*HOUR_KEYS, "unique_id", "event_type",
+                          F.col("size").alias("num_commits"), "count")
 
 
 def top_event_hours(per_hour: DataFrame, k: int = 20) -> DataFrame:
@@ -242,3 +239,41 @@ def language_breakdown(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("language").agg(F.count(F.lit(1)).alias("messages"),
                                             F.countDistinct("unique_id").alias("events"))
 
+
+
+def repo_name_history(silver: DataFrame) -> DataFrame:
+    """The periods in which each repository bore each of its names.
+
+    A period runs from its first event to the next period's, the last one is
+    open. Hours in which a repository had one name shrink to a row each before
+    anything is put in order, so a busy repository stays small.
+    """
+    events = silver.where(F.col("created_at").isNotNull()).select(
+        "repo_id", "repo_name", "created_at", F.date_trunc("hour", "created_at").alias("hour"))
+    hours = events.groupBy("repo_id", "hour").agg(
+        F.min("repo_name").alias("repo_name"), F.max("repo_name").alias("other"),
+        F.min("created_at").alias("created_at"), F.count(F.lit(1)).alias("events"))
+    steady = hours.where("repo_name = other").select("repo_id", "repo_name", "created_at", "events")
+    mixed = events.join(hours.where("repo_name < other").select("repo_id", "hour"), ["repo_id", "hour"], "left_semi")
+    mixed = mixed.groupBy("repo_id", "repo_name", "created_at").agg(F.count(F.lit(1)).alias("events"))
+    in_order = Window.partitionBy("repo_id").orderBy("created_at", "repo_name")
+    renamed = F.coalesce(F.lag("repo_name").over(in_order) != F.col("repo_name"), F.lit(True))
+    runs = (steady.unionByName(mixed).withColumn("renamed", renamed.cast("int"))
+            .withColumn("run", F.sum("renamed").over(in_order))
+            .groupBy("repo_id", "repo_name", "run")
+            .agg(F.min("created_at").alias("valid_from"), F.sum("events").alias("events")))
+    next_start = F.lead("valid_from").over(Window.partitionBy("repo_id").orderBy("run"))
+    return runs.select("repo_id", "repo_name", "valid_from", next_start.alias("valid_to"), "events")
+
+
+def repo_contributors(raw: DataFrame) -> DataFrame:
+    """Distinct commits and pushes per repository and author address, letter case aside.
+
+    A commit counts once however often it was pushed or delivered.
+    """
+    commits = raw.select(F.coalesce("repo.id", F.lit(0)).cast("bigint").alias("repo_id"), "id",
+                         parse_instant("created_at").alias("created_at"),
+                         F.explode("payload.commits").alias("commit")).where("commit is not null")
+    return commits.groupBy("repo_id", F.lower("commit.author.email").alias("author_email")).agg(
+        F.count_distinct("commit.sha").alias("commits"), F.count_distinct("id").alias("pushes"),
+        F.max("created_at").alias("last_pushed_at"))

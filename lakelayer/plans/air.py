@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelayer.functions.scalars import location_key, nan_to_null, round_coordinate, time_key
@@ -141,3 +141,21 @@ def files_after_mark(readings: DataFrame, mark) -> DataFrame:
     return (readings.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"),
                                                 F.count(F.lit(1)).alias("rows"))
             .where(F.col("landed_at") > F.lit(mark).cast("timestamp")))
+
+
+def running_day_means(readings: DataFrame, measures: Mapping[str, str], hours: int = 24) -> DataFrame:
+    """Per location and hour, means over the last ``hours`` hours and how many of them had a value.
+
+    ``measures`` maps a reading's column to its name in the result. An hour's own
+    value is the mean of its distinct finite readings. Hours without one are
+    skipped, and rows whose parts name no real hour are left out.
+    """
+    hour = F.try_make_timestamp("utc_year", "utc_month", "utc_day", "utc_hour", F.lit(0), F.lit(0))
+    finite = {c: F.when(F.abs(c) < float("inf"), F.col(c)).alias(c) for c in measures}
+    hourly = (readings.select("location", hour.alias("hour"), *finite.values()).where("hour is not null")
+              .groupBy("location", "hour").agg(*[F.expr(f"avg(distinct {c})").alias(c) for c in measures]))
+    last = (Window.partitionBy("location").orderBy(F.unix_seconds("hour"))
+            .rangeBetween(-3600 * (hours - 1), Window.currentRow))
+    out = [f(c).over(last).alias(f"{name}_{end}") for c, name in measures.items()
+           for f, end in ((F.avg, f"{hours}h"), (F.count, "hours"))]
+    return hourly.select("location", "hour", *out)

@@ -81,6 +81,12 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType |
     return raw.select(*cols)
 
 
+def na_text_to_null(df: DataFrame, tokens: Iterable[str] = PANDAS_NA_TOKENS) -> DataFrame:
+    """``df`` with NA-like text in its string columns read as missing, as ``read_csv`` does."""
+    names = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({n: F.when(~F.col(f"`{n}`").isin(list(tokens)), F.col(f"`{n}`")) for n in names})
+
+
 def read_json(spark: SparkSession, path: str | list[str],
               schema: T.StructType | None = None) -> DataFrame:
     """Line-delimited JSON, with a declared schema when one is given."""
