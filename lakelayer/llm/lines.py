@@ -2,9 +2,10 @@
 
 A line is the set of its words. Words are ordered by rarity in the corpus, so that
 two similar sets must share a word among the first few of both (the prefix
-filter). Pairs found that way are thinned by the sets' sizes and by how many more
-words the positions of the shared ones leave room for. What remains is confirmed
-on the lines' full word sets. Everything is DataFrame expressions.
+filter). Pairs found that way are thinned by the sets' sizes, by how many more
+words the positions of the shared one leave room for, and by 64-bit signatures that
+differ in no more bits than the sets do in words. What remains is confirmed on the
+lines' full word sets. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -33,9 +34,11 @@ def _rarity(docs: DataFrame, buckets: int) -> Column:
     return F.split(F.lit(",".join(map(str, place))), ",").cast("array<bigint>")
 
 
-def _needed(percent: int) -> str:
-    """The fewest words that sets of sizes n and m share at this similarity."""
-    return f"ceil({percent} * (n + m) / {100 + percent}.0)"
+def _may_match(percent: int) -> str:
+    """Whether sets of sizes n and m whose first shared word is at places r and s can be this similar."""
+    return (f"100 * least(n, m) >= {percent} * greatest(n, m)"
+            f" and {100 + percent} * least(n - r, m - s) >= {percent} * (n + m)"
+            f" and {100 + percent} * bit_count(signature ^ other) <= {100 - percent} * (n + m)")
 
 
 def repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_PERCENT,
@@ -47,28 +50,28 @@ def repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_P
     """
     place = _rarity(docs, buckets)
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # A word's rarity leads its token, the rest of its hash follows.
-    token = lambda w: F.shiftleft(F.get(place, F.pmod(w, F.lit(buckets)).cast("int")), 48).bitwiseOR(w.bitwiseAND(F.lit((1 << 48) - 1)))
+    # A word's rarity leads its token, as much of its hash as a positive number has room for follows.
+    room = 63 - (buckets - 1).bit_length()
+    token = lambda w: F.shiftleft(F.get(place, F.pmod(w, F.lit(buckets)).cast("int")), room).bitwiseOR(w.bitwiseAND(F.lit((1 << room) - 1)))
     lines = lines.withColumn("tokens", F.array_distinct(F.transform(_words(F.col("line")), token)))
     lines = lines.withColumn("tokens", F.sort_array("tokens")).where("size(tokens) > 0")
     n = F.size("tokens")
+    signature = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, cast(t & 63 as int)))")
     lines = lines.select("doc_id", "text_hash", "line_no", F.xxhash64("line").alias("line_hash"), F.xxhash64("tokens").alias("id"),
-                         n.alias("n"), F.slice("tokens", F.lit(1), n - F.ceil(n * percent / F.lit(100.0)).cast("int") + 1).alias("prefix"))
+                         n.alias("n"), signature.alias("signature"), F.slice("tokens", F.lit(1), n - F.ceil(n * percent / F.lit(100.0)).cast("int") + 1).alias("prefix"))
     # Equal sets are one node, which stands where it occurs first.
-    sets = work.save(lines.groupBy("id", "n").agg(
+    sets = work.save(lines.groupBy("id", "n", "signature").agg(
         F.min(F.struct("doc_id", "line_no", "text_hash", "line_hash")).alias("at"), F.first("prefix").alias("prefix")), "sets")
-    postings = sets.select("n", F.struct("at.doc_id", "at.line_no", "id").alias("at"), F.explode("prefix").alias("token"))
-    shared = postings.groupBy("token").agg(F.min(F.struct("at", "n")).alias("first"), F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
+    postings = sets.select("n", "signature", F.struct("at.doc_id", "at.line_no", "id").alias("at"), F.posexplode("prefix").alias("r", "token"))
+    shared = postings.groupBy("token").agg(F.min(F.struct("at", "n", "r", "signature")).alias("first"), F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
     shared = work.save(shared.select("token", "first"), "shared")
     postings = work.save(postings.join(shared.select("token"), "token"), "postings")
 
     def matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Sets of ``later (token, id, n, at)`` that nearly repeat one of ``earlier (token, b, m, before)``."""
-        pairs = later.join(earlier, "token").where(f"before < at and 100 * least(n, m) >= {percent} * greatest(n, m)")
-        # Beyond the shared prefix words, at most one set's remaining words can be shared.
-        rest = f"greatest(ceil({percent} * n / 100.0), ceil({percent} * m / 100.0)) - 1"
-        pairs = work.save(pairs.groupBy("id", "n", "b", "m").agg(F.count(F.lit(1)).alias("both")).where(
-            f"both + {rest} >= {_needed(percent)}"), "pairs")
+        """Sets of ``later`` postings that nearly repeat one of the ``earlier`` ones."""
+        earlier = earlier.select("token", F.col("at").alias("before"), F.col("n").alias("m"), F.col("r").alias("s"), F.col("signature").alias("other"))
+        pairs = later.join(earlier, "token").where(f"before < at and {_may_match(percent)}")
+        pairs = work.save(pairs.select(F.col("at.id").alias("id"), F.col("before.id").alias("b")).distinct(), "pairs")
         ids = pairs.select("id").union(pairs.select("b")).distinct()
         wanted = sets.join(ids, "id").select("id", F.col("at.line_hash").alias("line_hash"))
         found = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("line_hash", F.xxhash64("line"))
@@ -80,12 +83,9 @@ def repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_P
 
     # Most repeats show against the first line with a shared word. That settles large
     # groups of near copies in proportion to their size; only the rest meets all lines.
-    later = postings.select("token", F.col("at.id").alias("id"), "n", "at")
-    first = shared.select("token", F.col("first.at.id").alias("b"), F.col("first.n").alias("m"), F.col("first.at").alias("before"))
-    repeats = work.save(matches(later, first), "repeats")
-    rest = later.join(repeats, "id", "left_anti")
-    everyone = postings.select("token", F.col("at.id").alias("b"), F.col("n").alias("m"), F.col("at").alias("before"))
-    repeats = repeats.union(matches(rest, everyone))
+    repeats = work.save(matches(postings, shared.select("token", "first.*")), "repeats")
+    rest = postings.join(repeats, F.col("at.id") == repeats["id"], "left_anti")
+    repeats = repeats.union(matches(rest, postings))
     return sets.join(repeats, "id", "left_anti").groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.line_no").alias("kept"))
 
 

@@ -52,6 +52,23 @@ def test_lines_go_when_an_earlier_one_is_similar(spark, work):
     assert got == {1: (f"{line}\nunique thing", 2, 0), 2: ("other line here\n", 4, 2), 3: (None, 0, 0), 4: ("", 1, 0)}
 
 
+def test_line_dedup_equals_comparing_all_lines(spark, work):
+    random = np.random.default_rng(5)
+    made = [[f"v{int(x)}" for x in random.zipf(1.3, size=size) % 400] for size in random.integers(1, 90, size=60)]
+    texts = []
+    for i in range(300):
+        line = list(made[int(random.integers(60))])
+        for _ in range(int(random.integers(0, 1 + len(line) // 8))):
+            line[int(random.integers(len(line)))] = f"new{int(random.integers(50))}"
+        texts.append(" ".join(line))
+    rows = docs(spark, *((i, "\n".join(texts[3 * i:3 * i + 3]), "a") for i in range(100)))
+    sets = [set(t.split()) for t in texts]
+    stay = [not any(100 * len(a & b) >= 80 * len(a | b) for b in sets[:i]) for i, a in enumerate(sets)]
+    got = {r.doc_id: r.text for r in lines.without_repeated_lines(rows, work).collect()}
+    assert got == {i: "\n".join(t for t, s in zip(texts[3 * i:3 * i + 3], stay[3 * i:3 * i + 3]) if s) for i in range(100)}
+    assert 60 < sum(stay) < 290
+
+
 def test_quality_statistics_and_verdicts(spark):
     good, junk = words(0, 60), " ".join(f"w{i}%%%" for i in range(60))
     rows = docs(spark, *((i, good + f" x{i}", "a") for i in range(20)), (50, junk, "a"), (51, "a b c " * 30, "a"), (52, None, "a"),
