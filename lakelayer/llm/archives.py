@@ -152,7 +152,9 @@ def convert_archives(spark: SparkSession, source: str, target: str, order: str)
     bodies = _files(spark, source).mapInArrow(records, "id string, url string, ip string, date string, body binary")
     made = bodies.join(revisits, "id", "left").mapInArrow(written, "record binary")
     # Every record ends in two line breaks, which the text writer adds; it leaves bytes as they are.
-    made.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(target)
+    # A middle gzip level halves the time for slightly larger files.
+    (made.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n")
+     .option("compression", "gzip").option("zlib.compress.level", "THREE").text(target))
 
 
 def read_archives(spark: SparkSession, path: str, number: str) -> DataFrame:
