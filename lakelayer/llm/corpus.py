@@ -11,6 +11,8 @@ from lakelayer.session import new_work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Spark's setting to delete a query's shuffle files when it ends.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -20,7 +22,8 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character left alone."""
-    return F.translate(text, UPPER, UPPER.lower())
+    # Both ways agree on plain ASCII text, where lower() is many times faster.
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
 def word_count(text: Column) -> Column:
@@ -32,7 +35,8 @@ class Workspace:
     """A folder of intermediate tables for one run, on storage all executors share.
 
     Writing a table and reading it back cuts the lineage, so a lost executor
-    costs its running tasks only, and gives the next step real sizes.
+    costs its running tasks only, and gives the next step real sizes. The shuffle
+    files behind a written table are of no more use and leave the executors' disks.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -41,7 +45,12 @@ class Workspace:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         self._tables += 1
         path = f"{self.path}/{self._tables:03d}-{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(RELEASE_SHUFFLES, "false")
+        self.spark.conf.set(RELEASE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(RELEASE_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
