@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayer.llm.corpus import SPACE, Workspace, ascii_lower, documents
+from lakelayer.llm.corpus import SPACE, WORD, Workspace, ascii_lower, documents
 
 SIMILARITY_PERCENT = 80
 #: Words are counted in this many buckets; only the order of tokens depends on it.
@@ -24,10 +24,11 @@ def _words(line: Column) -> Column:
     return F.transform(F.array_remove(F.split(ascii_lower(line), SPACE), ""), lambda w: F.xxhash64(w))
 
 
-def _rarity(docs: DataFrame, buckets: int) -> Column:
+def _rarity(lines: DataFrame, buckets: int) -> Column:
     """An array literal with each word bucket's place in order of frequency."""
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-    counts = words.groupBy(F.pmod("word", F.lit(buckets)).alias("bucket")).count().collect()
+    # Words are hashed after the explode, where generated code does it.
+    words = lines.select(F.explode(F.split(ascii_lower(F.col("line")), SPACE)).alias("word")).where("word <> ''")
+    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket")).count().collect()
     place = [0] * buckets
     for i, row in enumerate(sorted(counts, key=lambda r: (r["count"], r["bucket"]))):
         place[row["bucket"]] = i
@@ -48,13 +49,14 @@ def repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_P
     A line goes when an earlier line has a Jaccard similarity of ``percent`` % or
     more; earlier means a smaller doc_id, then line number, null ids first.
     """
-    place = _rarity(docs, buckets)
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # A test of the tokens instead would be pushed down and compute them twice.
+    lines = lines.where(F.col("line").rlike(WORD))
+    place = _rarity(lines, buckets)
     # A word's rarity leads its token, as much of its hash as a positive number has room for follows.
     room = 63 - (buckets - 1).bit_length()
     token = lambda w: F.shiftleft(F.get(place, F.pmod(w, F.lit(buckets)).cast("int")), room).bitwiseOR(w.bitwiseAND(F.lit((1 << room) - 1)))
-    lines = lines.withColumn("tokens", F.array_distinct(F.transform(_words(F.col("line")), token)))
-    lines = lines.withColumn("tokens", F.sort_array("tokens")).where("size(tokens) > 0")
+    lines = lines.withColumn("tokens", F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), token))))
     n = F.size("tokens")
     signature = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, cast(t & 63 as int)))")
     lines = lines.select("doc_id", "text_hash", "line_no", F.xxhash64("line").alias("line_hash"), F.xxhash64("tokens").alias("id"),
