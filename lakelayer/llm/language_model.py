@@ -1,13 +1,15 @@
-"""A hashed maximum-entropy language model, trained and scored by Spark tasks.
+"""A maximum-entropy language model, trained and applied by Spark tasks.
 
 A word's probability has three factors: its class given the words before it, its
 member within the class given the same, and its share of the words that fall into
-that member. The first two are softmaxes over hashed features (the previous word,
-the previous pair, and two skips); the third comes from exact word counts.
-
-Training passes over every training text once, in rounds. In each round every task
-starts from the shared weights, updates them on its texts, and the tasks' changes
-are averaged by their numbers of words. Only the fixed-size weights travel.
+that member. The first two are maximum-entropy models over four features: the
+previous word, and that word together with the second, the third, and both before
+it. The third factor comes from exact word counts.
+
+Every feature holds the previous word, so words are dealt out by it, and a weight
+is learned in one task from all that the training texts say about it. Weights never
+travel, and there are as many as there are distinct features. Words after a very
+frequent word are dealt out by the longer contexts.
 """
 
 from __future__ import annotations
@@ -23,10 +25,13 @@ from lakelayer.llm.corpus import Workspace, documents
 from lakelayer.llm.hashing import mix, text_slices, word_hashes
 
 CLASSES = MEMBERS = 16
-ROWS = 1 << 15
-ROUNDS = 2
-STEP = 0.1
-BATCH_WORDS = 1 << 14
+#: How many words' worth of trust a feature puts in what is known without it.
+PRIOR_WORDS = 4.0
+#: Words that one task learns from at a time, and those after one context among them.
+SHARD_WORDS = 1 << 19
+CONTEXT_WORDS = 1 << 17
+#: Frequent contexts are found on one in so many words.
+SAMPLED = 509
 #: The most frequent words' counts go to every task; other words meet theirs in a join.
 FREQUENT_WORDS = 1 << 18
 SMOOTHING = 0.1
@@ -43,96 +48,140 @@ def _buckets(tokens: np.ndarray) -> np.ndarray:
     return (mix(tokens) >> np.uint64(40)).astype(np.int64) % (CLASSES * MEMBERS)
 
 
-def _features(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Feature hashes (tokens x 4) of the words before each token."""
+def _before(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """32-bit hashes (tokens x 3) of the words before each token, the nearest first."""
+    short = (tokens >> np.uint64(32)).astype(np.uint32)
     place = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
-    back = [np.where(place >= k, np.roll(tokens, k), BEGIN) for k in (1, 2, 3)]
-    pair = mix(back[0] * np.uint64(3) + back[1])
-    return np.stack([mix(x + np.uint64(i)) for i, x in enumerate((back[0], pair, back[1], back[2]))], axis=1)
-
-
-def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    x = weights[rows[:, 0]]
-    for i in range(1, rows.shape[1]):
-        x += weights[rows[:, i]]
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
-
-
-class MaxentModel:
-    """Weights of the class softmax and of the member softmax, by hashed feature row."""
-
-    def __init__(self, weights: np.ndarray | None = None):
-        self.weights = np.zeros((2, ROWS, CLASSES), np.float32) if weights is None else weights
-
-    @staticmethod
-    def _parts(tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[slice, list[tuple[np.ndarray, np.ndarray]]]]:
-        """Runs of tokens with each softmax's feature rows and outcomes."""
-        bucket, features = _buckets(tokens), _features(tokens, offsets)
-        for start in range(0, len(tokens), BATCH_WORDS):
-            part = slice(start, start + BATCH_WORDS)
-            group, member = np.divmod(bucket[part], MEMBERS)
-            own = features[part]
-            inner = mix(own + (group[:, None] + 1).astype(np.uint64))
-            yield part, [((own % np.uint64(ROWS)).astype(np.int64), group), ((inner % np.uint64(ROWS)).astype(np.int64), member)]
-
-    def log10(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 probability of each token's class and member."""
-        out = np.zeros(len(tokens))
-        for part, factors in self._parts(tokens, offsets):
-            for weights, (rows, outcome) in zip(self.weights, factors):
-                out[part] += np.log10(_softmax(weights, rows)[np.arange(len(outcome)), outcome])
-        return out
-
-    def learn(self, tokens: np.ndarray, offsets: np.ndarray, squares: np.ndarray, step: float = STEP) -> None:
-        """Gradient steps, each scaled by the gradients that its weight has had (``squares``)."""
-        for _, factors in self._parts(tokens, offsets):
-            for weights, square, (rows, outcome) in zip(self.weights, squares, factors):
-                error = _softmax(weights, rows)
-                error[np.arange(len(outcome)), outcome] -= 1
-                at = (rows[:, :, None] * CLASSES + np.arange(CLASSES)).ravel()
-                gradient = np.bincount(at, np.broadcast_to(error[:, None], (*rows.shape, CLASSES)).ravel(), ROWS * CLASSES)
-                gradient = gradient.reshape(ROWS, CLASSES).astype(np.float32)
-                square += gradient * gradient
-                weights -= step * gradient / np.sqrt(square + 1e-6)
-
-
-def train(texts: DataFrame, rounds: int = ROUNDS) -> MaxentModel:
-    """A model of ``texts (text, turn)``; texts of each turn below ``rounds`` are one round."""
-    model = MaxentModel()
-    for turn in range(rounds):
-        weights = model.weights
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, squares, seen = MaxentModel(weights.copy()), np.zeros_like(weights), 0
-            for whole in batches:
-                for batch in text_slices(whole):
-                    tokens, offsets = _tokens(batch.column("text"))
-                    own.learn(tokens, offsets, squares)
-                    seen += len(tokens)
-            if seen:
-                change = ((own.weights - weights) * np.float32(seen)).tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([change])], names=["seen", "change"])
-
-        changes = texts.where(F.col("turn") == turn).select("text").mapInArrow(run, "seen bigint, change binary")
-        # Changes meet in a tree, two at a time, so no task or driver holds many.
-        total = changes.rdd.map(lambda r: (r["seen"], np.frombuffer(r["change"], np.float32))).treeAggregate(
-            (0, np.float32(0)), lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda a, b: (a[0] + b[0], a[1] + b[1]))
-        if total[0]:
-            model = MaxentModel(weights + (total[1] / np.float32(total[0])).reshape(weights.shape))
-    return model
+    return np.stack([np.where(place >= k, np.roll(short, k), np.uint32(BEGIN)) for k in (1, 2, 3)], axis=1)
+
+
+def _contexts(before: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the last word, the last two and the last three."""
+    one, two, three = before.T.astype(np.uint64)
+    pair = mix((one << np.uint64(32)) + two)
+    return [mix(one), pair, mix(pair + three)]
+
+
+def _features(before: np.ndarray) -> list[np.ndarray]:
+    one, pair, triple = _contexts(before)
+    return [one, pair, mix(one + before[:, 2]), triple]
+
+
+def _shards(before: np.ndarray, frequent: np.ndarray, parts: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each token; a context in the sorted ``frequent`` is spread over its ``parts``."""
+    contexts = _contexts(before)
+    key = contexts[0]
+    if len(frequent):
+        for context, finer in zip(contexts, [*contexts[1:], np.arange(len(before), dtype=np.uint64)]):
+            at = np.minimum(np.searchsorted(frequent, context), len(frequent) - 1)
+            part = mix(context + np.uint64(1) + finer % parts[at])
+            key = np.where(frequent[at] == context, part, key)
+    return (mix(key) % np.uint64(shards)).astype(np.int64)
+
+
+def scaled(prior: np.ndarray, features: list[np.ndarray], outcome: np.ndarray, training: np.ndarray,
+           prior_words: float = PRIOR_WORDS) -> np.ndarray:
+    """The probability of each row's ``outcome`` by iterative scaling of ``prior`` (rows x outcomes).
+
+    One feature at a time, the weights of its values are set so that the expected
+    outcomes of the ``training`` rows meet the observed ones, as far as these
+    outweigh ``prior_words`` rows that fall out as expected.
+    """
+    p = prior.astype(np.float32)
+    size = p.shape[1]
+    for feature in features:
+        order = np.argsort(feature)
+        new = np.diff(feature[order], prepend=~feature[order[:1]]) != 0
+        value = np.empty(len(order), dtype=np.int64)
+        value[order] = np.cumsum(new) - 1
+        values = int(new.sum())
+        learned = order[training[order]]
+        if not len(learned):
+            break
+        at = np.flatnonzero(np.diff(value[learned], prepend=-1))
+        known = value[learned[at]]
+        expected = np.add.reduceat(p[learned], at, axis=0)
+        seen = np.bincount(value[learned] * size + outcome[learned], minlength=values * size).reshape(values, size)[known]
+        n = np.diff(at, append=len(learned))[:, None]
+        weights = np.ones((values, size), dtype=np.float32)
+        weights[known] = (seen / np.maximum(expected, 1e-30) + prior_words / n) / (1 + prior_words / n)
+        p *= weights[value]
+        p /= p.sum(axis=1, keepdims=True)
+    return p[np.arange(len(p)), outcome]
+
+
+def _context_scores(before: np.ndarray, bucket: np.ndarray, training: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """log10 probability of each token's class and member, learned from the ``training`` tokens."""
+    group, member = np.divmod(bucket.astype(np.int64), MEMBERS)
+    shares = totals.reshape(CLASSES, MEMBERS) + 1.0
+    features = _features(before)
+    classes = np.broadcast_to(shares.sum(axis=1) / shares.sum(), (len(bucket), CLASSES))
+    members = (shares / shares.sum(axis=1, keepdims=True))[group]
+    within = [mix(f + group.astype(np.uint64) + np.uint64(1)) for f in features]
+    found = scaled(classes, features, group, training).astype(np.float64) * scaled(members, within, member, training)
+    return np.log10(np.maximum(found, 1e-30))
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n``: the count of every token of ``texts (text)``."""
+    """``context, word, n``: the count of every token of ``texts (text)``, and of sampled contexts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_slices(whole, limit=1 << 24):
-                words, n = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+                tokens, offsets = _tokens(batch.column("text"))
+                start = int(mix(tokens[:1] + np.uint64(len(tokens)))[0] % np.uint64(SAMPLED))
+                sample = np.concatenate(_contexts(_before(tokens, offsets)[start::SAMPLED]))
+                for context, found in ((False, tokens), (True, sample)):
+                    words, n = np.unique(found, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), context)), pa.array(words.view(np.int64)), pa.array(n)],
+                                                     names=["context", "word", "n"])
+
+    return texts.mapInArrow(run, "context boolean, word bigint, n bigint").groupBy("context", "word").agg(F.sum("n").alias("n"))
+
+
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, one entry from each cut to the next."""
+    values = np.ascontiguousarray(values)
+    ends = np.append(cuts, len(values)) * (values.nbytes // max(1, len(values)))
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(values)]).cast(pa.binary())
+
+
+def _learned(docs: DataFrame, contexts: tuple[np.ndarray, np.ndarray], totals: np.ndarray, shards: int) -> DataFrame:
+    """``row_key, words, learned``: log10 probability of the words' classes and members, summed by row key.
+
+    ``docs (row_key, held_out, text)``; ``contexts`` are the frequent ones and their parts.
+    """
+    packed = ["before", "bucket", "row_key", "held_out", "words"]
+    types = [np.uint32, np.uint8, np.int64, np.bool_, np.int64]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in text_slices(whole):
+                tokens, offsets = _tokens(batch.column("text"))
+                before = _before(tokens, offsets)
+                shard = _shards(before, *contexts, shards)
+                order = np.argsort(shard, kind="stable")
+                shard, row = shard[order], np.repeat(np.arange(len(batch)), np.diff(offsets))[order]
+                cuts = np.flatnonzero(np.diff(shard, prepend=-1))
+                # Words of one row stay together within a shard and share its key.
+                runs = np.flatnonzero((np.diff(shard, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
+                run_cuts, row = np.searchsorted(runs, cuts), row[runs]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(shard[cuts]), _packed(before[order], cuts), _packed(_buckets(tokens)[order].astype(np.uint8), cuts),
+                    _packed(batch.column("row_key").to_numpy()[row], run_cuts),
+                    _packed(batch.column("held_out").to_numpy(zero_copy_only=False)[row], run_cuts),
+                    _packed(np.diff(runs, append=len(order)), run_cuts)], names=["shard", *packed])
+
+    def learn(table: pa.Table) -> pa.Table:
+        # In a fixed order, sums are the same in every run.
+        parts = zip(*sorted(zip(*(table[name].to_pylist() for name in packed))))
+        before, bucket, keys, held_out, words = (np.frombuffer(b"".join(part), kind) for part, kind in zip(parts, types))
+        found = _context_scores(before.reshape(-1, 3), bucket, np.repeat(~held_out, words), totals)
+        return pa.table({"row_key": keys, "words": words, "learned": np.add.reduceat(found, np.cumsum(words) - words)})
 
-    return texts.mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    dealt = docs.select("row_key", "held_out", "text").mapInArrow(deal, "shard bigint, " + ", ".join(f"{name} binary" for name in packed))
+    found = dealt.groupBy("shard").applyInArrow(learn, "row_key bigint, words bigint, learned double")
+    return found.groupBy("row_key").agg(F.sum("words").alias("words"), F.sum("learned").alias("learned"))
 
 
 def score_texts(docs: DataFrame, work: Workspace) -> DataFrame:
@@ -146,7 +195,9 @@ def score_texts(docs: DataFrame, work: Workspace) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
     docs = docs.select("doc_id", "text", held_out.alias("held_out"), F.xxhash64("doc_id", "text").alias("row_key"))
     training = docs.where("not held_out")
-    counts = work.save(_word_counts(training.select("text")), "counts")
+    counted = work.save(_word_counts(training.select("text")), "counts")
+    contexts = counted.where(F.col("context") & (F.col("n") * SAMPLED > CONTEXT_WORDS)).toArrow()
+    counts = counted.where("not context").select("word", "n")
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     order = np.argsort(frequent["word"].to_numpy())
     words, amounts = frequent["word"].to_numpy()[order], frequent["n"].to_numpy()[order].astype(np.float64)
@@ -165,19 +216,21 @@ def score_texts(docs: DataFrame, work: Workspace) -> DataFrame:
         types[r["bucket"]], totals[r["bucket"]] = r["types"], r["n"]
     shares = np.log10(totals + SMOOTHING * (types + 1))
     n_words, n_types = int(totals.sum()), int(types.sum())
-    model = train(training.select("text", F.pmod(F.hash("row_key"), F.lit(ROUNDS)).alias("turn")))
-    sent = docs.sparkSession.sparkContext.broadcast((words, amounts, shares, model.weights))
+    hashes = contexts["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    parts = (contexts["n"].to_numpy()[order] * SAMPLED // CONTEXT_WORDS + 1).astype(np.uint64)
+    learned = work.save(_learned(docs, (hashes[order], parts), totals, 1 + n_words // SHARD_WORDS), "learned")
+    sent = docs.sparkSession.sparkContext.broadcast((words, amounts, shares))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, amounts, shares, weights = sent.value
-        own = MaxentModel(weights)
+        words, amounts, shares = sent.value
         for whole in batches:
             for batch in text_slices(whole):
                 tokens, offsets = _tokens(batch.column("text"))
                 at = np.minimum(np.searchsorted(words, tokens.view(np.int64)), max(0, len(words) - 1))
                 known = words[at] == tokens.view(np.int64) if len(words) else np.zeros(len(tokens), bool)
                 logs = np.where(known, np.log10(amounts[at] + SMOOTHING) if len(words) else 0, 0)
-                context = own.log10(tokens, offsets) - shares[_buckets(tokens)]
+                context = -shares[_buckets(tokens)]
                 rare = np.concatenate(([0], np.cumsum(~known)))[offsets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id"), batch.column("held_out"), batch.column("row_key"), pa.array(np.diff(offsets)),
@@ -195,13 +248,13 @@ def score_texts(docs: DataFrame, work: Workspace) -> DataFrame:
     sums = rare.join(counts, "word", "left").groupBy("row_key").agg(
         F.sum(mark.cast("int")).alias("copies"), F.sum((~mark & F.col("n").isNotNull()).cast("int")).alias("more_known"),
         F.sum(F.when(~mark, F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING))).alias("more_logs"))
-    rows = rows.drop("rare").join(sums, "row_key", "left")
+    rows = rows.drop("rare").join(sums, "row_key", "left").join(learned, "row_key")
     more = lambda name: F.coalesce(F.col(name) / F.col("copies"), F.lit(0.0))
     logs = F.col("logs") + more("more_logs")
     every = float(np.log10(n_words + SMOOTHING * (n_types + 1)))
     return rows.select("doc_id", "held_out", "n_tokens", (F.col("known") + more("more_known").cast("bigint")).alias("n_known"),
                        F.lit(n_words).cast("bigint").alias("train_tokens"), (logs - F.col("n_tokens") * every).alias("base_score"),
-                       (F.col("context") + logs).alias("score"))
+                       (F.col("context") + F.col("learned") * F.col("n_tokens") / F.col("words") + logs).alias("score"))
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -134,6 +134,26 @@ def test_language_model_learns_its_corpus(spark, work):
     assert [r.n_tokens for r in got if r.doc_id is None] == [1]
 
 
+def test_language_model_learns_every_word_pair(spark, work):
+    # Each of 40,000 word pairs is always followed by the same word.
+    pairs = np.random.default_rng(3).integers(200, size=(400, 600, 2))
+    rows = docs(spark, *((i, " ".join(f"a{a} b{b} c{(a * 7919 + b * 104729) % 1009 % 200}" for a, b in text), "a") for i, text in enumerate(pairs.tolist())))
+    held = [r for r in language_model.score_texts(rows, work).collect() if r.held_out]
+    assert sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held) > 0.3
+
+
+def test_words_after_a_frequent_word_are_dealt_out_by_longer_contexts():
+    before = np.random.default_rng(4).integers(1000, size=(20_000, 3)).astype(np.uint32)
+    before[:, 0] = 7
+    alone = language_model._shards(before, np.zeros(0, np.uint64), np.zeros(0, np.uint64), 16)
+    assert len(set(alone)) == 1
+    frequent = language_model._contexts(before[:1])[0]
+    spread = language_model._shards(before, frequent, np.array([64], np.uint64), 16)
+    assert np.bincount(spread, minlength=16).max() < 10_000
+    # Equal pairs stay together.
+    assert len(set(zip(before[:, 1].tolist(), spread.tolist()))) == len(set(before[:, 1].tolist()))
+
+
 def test_personal_data_by_rule_and_by_surroundings(spark, work):
     known = [(i, f"please write to my address user{i}@example.com if you can", "a") for i in range(60)]
     rows = docs(spark, *known, (100, "please write to my address user7.example@localhost if you can", "a"),
