@@ -136,6 +136,27 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"node": pa.array(nodes, pa.string()), "links": pa.array(links, pa.int64()), "low": pa.array(lows, pa.string())})
 
 
+def _block_pairs(nodes: DataFrame) -> DataFrame:
+    """``node, bucket, x, y, side, cell``: the block pairs that ``nodes (node, codes)`` take part in.
+
+    Block pairs (x, y), x <= y, cover all pairs of a bucket. A block meets itself
+    (side 0), later ones (1) and earlier ones (2). A cell holds a few block pairs,
+    however large the buckets are.
+    """
+    placed = nodes.select("node", F.explode(F.array_distinct("codes")).alias("bucket"))
+    sizes = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
+                                         F.count(F.lit(1)).alias("size")).where("size > 1")
+    placed = placed.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.least("block", other).alias("x"), F.greatest("block", other).alias("y"),
+        F.when(other == F.col("block"), 0).when(other > F.col("block"), 1).otherwise(2).alias("side")))
+    # Every node is dealt out once per block of its bucket. Small buckets travel
+    # together, so that a group is worth starting.
+    dealt = sizes.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 0
+    cell = F.pmod(F.xxhash64("bucket", "x", "y"), F.lit(max(1, dealt // BLOCK)))
+    return placed.select("node", "bucket", F.explode(meets).alias("m")).select("node", "bucket", "m.*").withColumn("cell", cell)
+
+
 def near_duplicate_vectors(vectors: DataFrame, work: Workspace, similarity: float = SIMILARITY, tables: int = TABLES,
                            axes: int = AXES, seed: int = SEED) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` per row of ``vectors (vec_id, embedding)``.
@@ -149,19 +170,8 @@ def near_duplicate_vectors(vectors: DataFrame, work: Workspace, similarity: floa
     nodes = rows.where("node is not null").groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("low"), F.first("unit").alias("unit"), F.first("codes").alias("codes"))
     nodes = work.save(nodes, "nodes")
-    placed = nodes.select("node", F.explode(F.array_distinct("codes")).alias("bucket"))
-    sizes = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
-                                         F.count(F.lit(1)).alias("size")).where("size > 1")
-    placed = placed.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    # Block pairs (x, y), x <= y. A block meets itself (side 0), later ones (1) and earlier ones (2).
-    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least("block", other).alias("x"), F.greatest("block", other).alias("y"),
-        F.when(other == F.col("block"), 0).when(other > F.col("block"), 1).otherwise(2).alias("side")))
-    pairs = placed.select("node", "bucket", F.explode(meets).alias("m")).select("node", "bucket", "m.*")
-    pairs = pairs.join(nodes.select("node", "copies", "unit", "codes", F.size("unit").alias("width")), "node")
-    # Small buckets travel together, so that a group is worth starting.
-    cells = max(1, placed.count() // BLOCK)
-    found = work.save(pairs.groupBy(F.pmod(F.xxhash64("bucket", "x", "y"), F.lit(cells)).alias("cell")).applyInArrow(
+    pairs = _block_pairs(nodes).join(nodes.select("node", "copies", "unit", "codes", F.size("unit").alias("width")), "node")
+    found = work.save(pairs.groupBy("cell").applyInArrow(
         lambda table: _compare(table, similarity), "node string, links bigint, low string"), "links")
     labels = connected_components(found.select(F.col("node").alias("a"), F.col("low").alias("b")), work)
     ids = (nodes.select("node", "copies", "low").join(labels, "node", "left")

@@ -174,6 +174,13 @@ def test_vectors_link_by_cosine(spark, work):
     assert [(got[i].n_links, got[i].component_id) for i in range(80, 85)] == [(2, 0), (0, 81), (0, 82), (0, 83), (0, 84)]
 
 
+def test_vectors_of_a_large_bucket_are_dealt_out_evenly(spark):
+    nodes = spark.range(8000).selectExpr("cast(id as string) as node", "array(7L) as codes")
+    dealt = vectors._block_pairs(nodes)
+    assert dealt.count() == 8000 * 16
+    assert dealt.groupBy("cell").count().agg({"count": "max"}).first()[0] < 10 * vectors.BLOCK
+
+
 def test_archives_convert_both_versions(spark, tmp_dir):
     for version, fields in ((1, ""), (2, "200 - - 0 x.arc ")):
         about = f"{version} 0 test\nURL ... Archive-length\n".encode()
