@@ -252,9 +252,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group; columns stay as they are.
 
-    Of rows repeated whole, one stays. Documents without words all stay.
+    Documents are near duplicates from a similarity of 80 %. Of rows repeated
+    whole, one stays. Documents without words all stay.
     """
-    found = near_duplicates(docs, Workspace(spark, "near-duplicates"))
+    # With 24 bands, pairs at this threshold are missed 3 times in a million.
+    found = near_duplicates(docs, Workspace(spark, "near-duplicates"), percent=80, bands=24)
     kept = found.where("kept").groupBy("doc_id", "text_hash").agg(
         F.when(F.max("n_shingles") > 0, 1).otherwise(F.count(F.lit(1))).alias("copies"))
     return repeat_documents(docs, kept)

@@ -41,6 +41,12 @@ def test_near_duplicates_links_groups_and_odd_rows(spark, work):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 7]
 
 
+def test_dropping_near_duplicates_starts_at_80_percent(spark):
+    # 86 of 106 shingles are shared by the first two, 84 of 108 by the first and the third.
+    rows = docs(spark, (1, words(0, 100), "a"), (2, words(0, 90) + " " + words(500, 10), "a"), (3, words(12, 88) + " " + words(700, 12), "a"))
+    assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(spark, rows).collect()) == [1, 3]
+
+
 def test_near_duplicates_of_nothing(spark, work):
     assert near_duplicates.near_duplicates(docs(spark), work).count() == 0
 
