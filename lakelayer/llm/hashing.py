@@ -46,6 +46,15 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 2
             yield batch.slice(start, end - start)
 
 
+def ended_texts(texts: pa.Array, end: str) -> tuple[bytes, np.ndarray]:
+    """All ``texts`` in one run of UTF-8 bytes, each followed by ``end``, and where each one's ends; null is empty."""
+    wide = pa.large_string()
+    joined = pc.binary_join_element_wise(texts.cast(wide).fill_null(""), pa.scalar("", wide), pa.scalar(end, wide))
+    _, bounds, data = joined.buffers()
+    ends = np.frombuffer(bounds, dtype=np.int64)[joined.offset + 1:joined.offset + len(joined) + 1]
+    return data.to_pybytes()[:int(ends[-1])] if len(ends) else b"", ends
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of ``texts``, A-Z lower-cased, and each text's word offsets.
 
