@@ -8,6 +8,7 @@ run them on DuckDB and compare.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from lakelayer.jobs.common import read_back, start, table
 from lakelayer.plans import activity as plan
 from lakelayer.schemas import GH_EVENT
-from lakelayer.sources.files import write_many, write_partitioned, write_table
+from lakelayer.sources.files import read_json, write_many, write_partitioned, write_table
 
 ARCHIVE = "gh_events"
 
@@ -56,6 +57,20 @@ def event_silver(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, f"{work}/silver/activity", plan.event_silver(raw))
 
 
+def load_archive(spark: SparkSession, archive: str, silver_path: str,
+                 months: Iterable[tuple[int, int]] | None = None) -> DataFrame:
+    """Replace the silver table with the events of a JSON archive; return it.
+
+    Hourly files lie under ``<archive>/<year>/<month>``, the month in two digits.
+    ``months`` are ``(year, month)`` pairs, by default all; only their files are listed and
+    read. An event belongs to the month of its file, whenever it was created.
+    """
+    folders = f"{archive}/*/*" if months is None else [f"{archive}/{year:04d}/{month:02d}" for year, month in months]
+    silver = plan.event_silver(read_json(spark, folders, GH_EVENT))
+    write_table(silver, silver_path)
+    return read_back(spark, silver_path, silver)
+
+
 def events_for_archive_hour(spark: SparkSession, root: str,
                             file: str = "2020-01-03-14.json.gz") -> DataFrame:
     """Silver rows of the events held by one archive file (pushed down to the scan)."""

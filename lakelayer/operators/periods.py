@@ -30,6 +30,31 @@ def exact_mean(total: Column, count: Column) -> Column:
     return F.when(count > 0, total.cast("double") / count.cast("double"))
 
 
+def period_totals(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Exact sum and count of each measure per ``keys``, as ``__s_<measure>`` and ``__n_<measure>``."""
+    sums = [F.sum(F.col(m).cast(SUM_TYPE)).alias(f"__s_{m}") for m in measures]
+    return df.groupBy(*keys).agg(*sums, *[F.count(F.col(m)).alias(f"__n_{m}") for m in measures])
+
+
+def merged_totals(totals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` from several :func:`period_totals` stacked."""
+    return totals.groupBy(*keys).agg(*[F.sum(c).cast(totals.schema[c].dataType).alias(c)
+                                       for m in measures for c in (f"__s_{m}", f"__n_{m}")])
+
+
+def attach_averages(rows: DataFrame, totals: DataFrame, keys: Sequence[str], entity: str, measures: Sequence[str],
+                    grains: Mapping[str, Sequence[str]], name: str = "{measure}_{grain}") -> DataFrame:
+    """``rows`` with the means that ``totals``, one row per ``keys``, give for every grain."""
+    # Coarser grains are windows over the small per-finest-grain table: one
+    # row per entity and period, however many readings an entity has.
+    averages = []
+    for grain, grain_keys in grains.items():
+        period = Window.partitionBy(entity, *grain_keys)
+        averages += [exact_mean(F.sum(f"__s_{m}").over(period), F.sum(f"__n_{m}").over(period))
+                     .alias(name.format(measure=m, grain=grain)) for m in measures]
+    return _null_safe_left(rows, totals.select(*keys, *averages), keys)
+
+
 def period_averages(df: DataFrame, entity: str, measures: Sequence[str],
                     grains: Mapping[str, Sequence[str]],
                     name: str = "{measure}_{grain}", rows: DataFrame | None = None) -> DataFrame:
@@ -44,19 +69,8 @@ def period_averages(df: DataFrame, entity: str, measures: Sequence[str],
     """
     base_keys = [entity] + sorted({k for keys in grains.values() for k in keys},
                                   key=lambda k: [c for c in df.columns].index(k))
-    sums = [F.sum(F.col(m).cast(SUM_TYPE)).alias(f"__s_{m}") for m in measures]
-    cnts = [F.count(F.col(m)).alias(f"__n_{m}") for m in measures]
-    base = df.groupBy(*base_keys).agg(*sums, *cnts)
-    # Coarser grains are windows over the small per-finest-grain table: one
-    # row per entity and period, however many readings an entity has.
-    averages = []
-    for grain, keys in grains.items():
-        period = Window.partitionBy(entity, *keys)
-        averages += [exact_mean(F.sum(f"__s_{m}").over(period), F.sum(f"__n_{m}").over(period))
-                     .alias(name.format(measure=m, grain=grain)) for m in measures]
-    table = base.select(*base_keys, *averages)
-    target = df if rows is None else rows
-    return _null_safe_left(target, (table), base_keys)
+    totals = period_totals(df, base_keys, measures)
+    return attach_averages(df if rows is None else rows, totals, base_keys, entity, measures, grains, name)
 
 
 def _null_safe_left(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

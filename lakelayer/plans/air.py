@@ -41,6 +41,19 @@ def normalize_measure_names(df: DataFrame) -> DataFrame:
     return rename_columns(df, {f"{m} ppm": f"{m}_ppm" for m in AIR_MEASURES})
 
 
+def readings_from_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Hourly readings, one column per measure (``pm25 ppm``, ...), from single-value feed records.
+
+    A measure's value is the mean of the distinct finite values that the feed gave for
+    it, so repeated records don't weigh. ``keep`` names further columns to group by.
+    """
+    keys = [*ENRICHED_BASE[:9], *keep]
+    finite = records.where(F.col("parameter").isin(AIR_MEASURES) & (F.abs("value") < float("inf")))
+    values = finite.select(*keys, "parameter", "value").distinct()
+    of = {m: F.when(F.col("parameter") == m, F.col("value")) for m in AIR_MEASURES}
+    return values.groupBy(*keys).agg(*[exact_mean(F.sum(v.cast(SUM_TYPE)), F.count(v)).alias(f"{m} ppm") for m, v in of.items()])
+
+
 def kept_readings(readings: DataFrame, year: int = 2022, months: Iterable[int] | None = (8, 9),
                   fixed_keys: bool = True) -> DataFrame:
     """Readings of the period with both coordinates, rounded, with their keys; NaN → null."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ def weather_bronze(responses: DataFrame) -> DataFrame:
                        *[c for c in CARRIED if c in flat.columns])
 
 
-def weather_silver(bronze: DataFrame) -> DataFrame:
-    """Bronze names → the names and types the gold job reads."""
+def weather_silver(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bronze names → the names and types the gold job reads, and the columns ``keep`` as they are."""
     def opt(name: str):
         return F.col(name) if name in bronze.columns else F.lit(None)
 
@@ -37,7 +39,7 @@ def weather_silver(bronze: DataFrame) -> DataFrame:
         opt("main_grnd_level").cast("double").alias("grnd_level"),
         opt("wind_speed").cast("double").alias("wind_speed"),
         opt("wind_gust").cast("double").alias("wind_gust"),
-        opt("dt").cast("bigint").alias("datetime"),
+        opt("dt").cast("bigint").alias("datetime"), *keep,
     )
 
 

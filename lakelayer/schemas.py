@@ -83,6 +83,9 @@ AIR_SILVER = _struct(
 #: Air readings as files may store them: with either spelling, or a mix of both.
 AIR_SILVER_STORED = T.StructType([*AIR_SILVER.fields, *[T.StructField(f"{m} ppm", D) for m in AIR_MEASURES]])
 
+#: One record of the raw air feed: a single value of one measure.
+AIR_RECORD = _struct(*[(f.name, f.dataType) for f in AIR_SILVER.fields[:9]], ("parameter", S), ("value", D))
+
 WEATHER_RESPONSE = _struct(
     ("coord", _struct(("lon", D), ("lat", D))),
     ("weather", T.ArrayType(_struct(("id", L), ("main", S), ("description", S), ("icon", S)))),

@@ -6,7 +6,8 @@ Overwrites go through Spark's own commit protocol.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 from zoneinfo import ZoneInfo
 
@@ -178,6 +179,27 @@ def read_coordinates(spark: SparkSession, path: str, shard_pattern: str = r"(\d+
 
 
 # ------------------------------------------------------------------ writers
+#: The least data for which a partitioned write uses another task.
+WRITE_TASK_BYTES = "16KB"
+_LEAST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
+@contextmanager
+def many_writers(df: DataFrame) -> Iterator[None]:
+    """Let a partitioned write of ``df`` keep many tasks even when it holds little data.
+
+    Its cost lies in the files it opens, one for each partition value. Merged by size
+    alone, small data would leave thousands of them to one task. Holds for this write only.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_LEAST_TASK)
+    conf.set(_LEAST_TASK, WRITE_TASK_BYTES)
+    try:
+        yield
+    finally:
+        conf.set(_LEAST_TASK, before)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: Iterable[str] = (),
               mode: str = "overwrite") -> None:
     """CSV with a header and no index column; text round-trips unchanged."""
@@ -185,7 +207,8 @@ def write_csv(df: DataFrame, path: str, partition_by: Iterable[str] = (),
     writer = (df.hint("rebalance", *by) if by else df).write.options(**_CSV_WRITE).mode(mode)
     if by:
         writer = writer.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
-    writer.csv(path)
+    with many_writers(df):
+        writer.csv(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -208,7 +231,8 @@ def write_partitioned(df: DataFrame, path: str, by: Iterable[str], fmt: str = "p
     writer = df.hint("rebalance", *by).write.format(fmt).mode(mode).partitionBy(*by)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    writer.save(path)
+    with many_writers(df):
+        writer.save(path)
 
 
 def append_table(df: DataFrame, path: str, by: Iterable[str] = (), fmt: str = "parquet") -> None:
@@ -217,7 +241,8 @@ def append_table(df: DataFrame, path: str, by: Iterable[str] = (), fmt: str = "p
     writer = (df.hint("rebalance", *by) if by else df).write.format(fmt).mode("append")
     if by:
         writer = writer.partitionBy(*by)
-    writer.save(path)
+    with many_writers(df):
+        writer.save(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 10_000,

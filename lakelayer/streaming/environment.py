@@ -6,54 +6,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayer.plans import air, notices, weather
-from lakelayer.schemas import AIR_SILVER, OBJECT_NOTICE, WEATHER_RESPONSE
+from lakelayer.schemas import AIR_RECORD, AIR_SILVER, OBJECT_NOTICE, WEATHER_RESPONSE
+from lakelayer.sources.files import write_partitioned
 from lakelayer.streaming.common import (
     DEFAULT_MAX_FILES, each_batch, file_stream, run_to_end, write_batch,
 )
-from lakelayer.streaming.incremental import publish_air
+from lakelayer.streaming.gold_tables import add_air_readings, add_weather, pending_loads, publish_air_years, write_load
+from lakelayer.streaming.incremental import read_if_exists
 
 
 def air_refresh_stream(spark: SparkSession, source: str, gold_root: str, checkpoint: str, *,
                        year: int = 2022, months=(8, 9),
                        max_files_per_trigger: int | None = DEFAULT_MAX_FILES) -> None:
-    """Refresh the air star schema as silver files arrive.
+    """Refresh the air star schema from the silver files that have arrived.
 
-    Each micro-batch is logged under ``<gold>/_loaded`` (its own partition,
-    replaced if the batch is replayed); the years it touches are recomputed
-    from everything loaded so far and their fact partitions overwritten; new
-    dimension rows are appended once.
+    A micro-batch stores its distinct readings and its daily sums and counts, and reads
+    nothing else. Once all are in, the years they touch are rewritten from those
+    totals, and new dimension rows are appended. A run that stops before that leaves it
+    to the next one.
     """
-    loaded_path = f"{gold_root}/_loaded"
+    state = f"{gold_root}/_state"
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, loaded_path, batch_id)
-        touched = air.kept_readings(batch, year, months).select("utc_year").distinct()
-        if touched.isEmpty():
-            return
-        loaded = spark.read.parquet(loaded_path).select(*AIR_SILVER.fieldNames())
-        scope = loaded.join(F.broadcast(touched), "utc_year", "left_semi")
-        publish_air(spark, air.air_enriched(scope, year, months), gold_root)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        add_air_readings(batch, state, batch_id, year, months)
 
     stream = file_stream(spark, source, AIR_SILVER, max_files_per_trigger=max_files_per_trigger)
-    run_to_end(stream.writeStream.foreachBatch(each_batch(refresh)), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(each_batch(store)), checkpoint)
+    done = read_if_exists(spark, f"{state}/published", spark.createDataFrame([], "load bigint"))
+    since = -1 if done is None else done.agg(F.max("load")).first()[0]
+    pending = pending_loads(spark, state, since + 1, year, months)
+    if pending:
+        publish_air_years(spark, state, gold_root, sorted({y for _, y in pending}), year, months)
+        newest = spark.createDataFrame([(max(load for load, _ in pending),)], "load bigint")
+        newest.write.mode("append").parquet(f"{state}/published")
 
 
 def weather_fact_stream(spark: SparkSession, source: str, fact_path: str, checkpoint: str, *,
                         max_files_per_trigger: int | None = DEFAULT_MAX_FILES) -> None:
-    """Append the weather fact of arriving response snapshots.
+    """Append the weather fact of arriving response snapshots, partitioned by day.
 
-    Exact duplicates are removed across batches by streaming deduplication
-    over the silver columns; its state lives in the checkpoint, so a restart
-    neither loses nor repeats rows. The state grows with the distinct rows
-    seen; on large deployments use the RocksDB state store provider.
+    Exact duplicates are removed across batches: each batch is compared with the stored
+    days it touches, so no state is kept in memory and late duplicates still go.
     """
-    responses = file_stream(spark, source, WEATHER_RESPONSE,
-                            max_files_per_trigger=max_files_per_trigger)
-    silver = weather.weather_silver(weather.weather_bronze(responses))
-    fact = weather.fact_columns(silver.dropDuplicates(weather.SILVER_COLUMNS))
-    writer = (fact.writeStream.format("parquet").option("path", fact_path)
-              .partitionBy("time_id").outputMode("append"))
-    run_to_end(writer, checkpoint)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        silver = weather.weather_silver(weather.weather_bronze(batch))
+        add_weather(spark, silver, f"{fact_path}/_state", fact_path, batch_id)
+
+    responses = file_stream(spark, source, WEATHER_RESPONSE, max_files_per_trigger=max_files_per_trigger)
+    run_to_end(responses.writeStream.foreachBatch(each_batch(add)), checkpoint)
+
+
+def air_feed_stream(spark: SparkSession, source: str, bronze_path: str, silver_path: str, checkpoint: str, *,
+                    max_files_per_trigger: int | None = DEFAULT_MAX_FILES) -> None:
+    """Land the raw air feed and keep its hourly silver readings current.
+
+    Every line of an arriving file becomes a bronze row with its file's path, unchanged.
+    The silver readings of the days that a batch touches are then rebuilt from bronze, so
+    late and repeated records fall into place whatever the order of files. Lines that
+    are no records stay in bronze only.
+    """
+    parts = [F.coalesce(F.col(f"record.{c}").cast("string"), F.lit("none")) for c in air.CALENDAR[:3]]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.withColumn("record", F.from_json("value", AIR_RECORD)).select("file", "value", F.concat_ws("-", *parts).alias("day"))
+        write_load(landed, bronze_path, batch_id, ["day"])
+        days = [r[0] for r in landed.select("day").distinct().collect()]
+        bronze = spark.read.schema("file string, value string, day string, load bigint").parquet(bronze_path)
+        records = bronze.where(F.col("day").isin(days)).select("day", F.from_json("value", AIR_RECORD).alias("r")).select("r.*", "day")
+        write_partitioned(air.readings_from_records(records, ["day"]), silver_path, ["day"], dynamic=True)
+
+    reader = spark.readStream.format("text").option("latestFirst", "false").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.load(source).select(F.col("_metadata.file_path").alias("file"), "value")
+    run_to_end(lines.writeStream.foreachBatch(each_batch(merge)), checkpoint)
 
 
 def notice_landing_stream(spark: SparkSession, source: str, gold_root: str, checkpoint: str, *,

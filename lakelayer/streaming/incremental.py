@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from lakelayer.operators.aggregates import MARK_FLOOR
 from lakelayer.operators.relational import anti_join_rows
 from lakelayer.plans import air, weather
-from lakelayer.sources.files import append_table, write_partitioned, write_table
+from lakelayer.sources.files import append_table, read_modified_after, write_partitioned, write_table
 
 
 def _utc(value: datetime | None) -> datetime | None:
@@ -114,9 +114,7 @@ def load_new_files(spark: SparkSession, source: str, gold_root: str, table: str,
     changing nothing, when no file is new.
     """
     mark = read_mark(spark, gold_root, table)
-    new = (spark.read.format(fmt).schema(schema).option("recursiveFileLookup", "true")
-           .option("modifiedAfter", mark.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f"))
-           .load(source))
+    new = read_modified_after(spark, source, mark, schema, fmt)
     newest = _utc(new.agg(F.max("_metadata.file_modification_time")).first()[0])
     if newest is None:
         return False
