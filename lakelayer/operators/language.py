@@ -23,6 +23,11 @@ def words(text: Column | str) -> Column:
     return F.filter(parts, lambda w: F.length(w) > 0)
 
 
+def text_id(text: Column | str) -> Column:
+    """A short stand-in for a text, by which its label is joined back."""
+    return F.sha1(text)
+
+
 @dataclass(frozen=True)
 class WordProfiles:
     """``table (word, languages)``: per language that uses the word, ``gain`` and ``cost``.
@@ -34,16 +39,20 @@ class WordProfiles:
     table: DataFrame
 
     def labels(self, texts: DataFrame, text_col: str) -> DataFrame:
-        """``text, language`` for the distinct texts that hold a known word."""
+        """``text_id, language`` for the distinct texts that hold a known word; see :func:`text_id`.
+
+        Texts are left behind once their words are counted, so what is shuffled grows
+        with the number of their distinct words.
+        """
         split = texts.select(F.col(text_col).alias("text")).where("text is not null").distinct()
-        known = split.select("text", F.explode(words("text")).alias("word")).join(self.table, "word")
-        known = known.select(F.xxhash64("text").alias("id"), "text", "languages")
-        sizes = known.groupBy("id", "text").agg(F.count(F.lit(1)).alias("known"))
-        sums = known.select("id", "text", F.explode("languages").alias("l")).groupBy("id", "text", "l.language").agg(
-            F.sum("l.gain").alias("gain"), F.first("l.cost").alias("cost"))
+        counted = split.select(text_id("text").alias("text_id"), F.explode(words("text")).alias("word")).groupBy(
+            "text_id", "word").agg(F.count(F.lit(1)).alias("n"))
+        known = counted.join(self.table, "word")
+        sizes = known.groupBy("text_id").agg(F.sum("n").alias("known"))
+        sums = known.select("text_id", "n", F.explode("languages").alias("l")).groupBy("text_id", "l.language").agg(
+            F.sum(F.col("n") * F.col("l.gain")).alias("gain"), F.first("l.cost").alias("cost"))
         score = F.col("known") * F.col("cost") - F.col("gain")
-        return sums.join(sizes, ["id", "text"]).groupBy("id", "text").agg(
-            F.min_by("language", F.struct(score, "language")).alias("language")).select("text", "language")
+        return sums.join(sizes, "text_id").groupBy("text_id").agg(F.min_by("language", F.struct(score, "language")).alias("language"))
 
 
 def train_word_profiles(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> WordProfiles:
@@ -61,4 +70,4 @@ def train_word_profiles(docs: DataFrame, text_col: str = "text", label_col: str
 def detect_language(df: DataFrame, text_col: str, profiles: WordProfiles, out_col: str = "language") -> DataFrame:
     """Add ``out_col`` with the best language of ``text_col`` (null if no known word; ties go to the smallest code)."""
     found = profiles.labels(df, text_col).toDF("_text", out_col)
-    return df.join(found, df[text_col] == found["_text"], "left").drop("_text")
+    return df.join(found, text_id(df[text_col]) == found["_text"], "left").drop("_text")
