@@ -61,34 +61,37 @@ def repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_P
     signature = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, cast(t & 63 as int)))")
     lines = lines.select("doc_id", "text_hash", "line_no", F.xxhash64("line").alias("line_hash"), F.xxhash64("tokens").alias("id"),
                          n.alias("n"), signature.alias("signature"), F.slice("tokens", F.lit(1), n - F.ceil(n * percent / F.lit(100.0)).cast("int") + 1).alias("prefix"))
-    # Equal sets are one node, which stands where it occurs first.
-    sets = work.save(lines.groupBy("id", "n", "signature").agg(
-        F.min(F.struct("doc_id", "line_no", "text_hash", "line_hash")).alias("at"), F.first("prefix").alias("prefix")), "sets")
-    postings = sets.select("n", "signature", F.struct("at.doc_id", "at.line_no", "id").alias("at"), F.posexplode("prefix").alias("r", "token"))
-    shared = postings.groupBy("token").agg(F.min(F.struct("at", "n", "r", "signature")).alias("first"), F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
-    shared = work.save(shared.select("token", "first"), "shared")
-    postings = work.save(postings.join(shared.select("token"), "token"), "postings")
+    # Equal sets are one node, which stands where it occurs first. Nodes are numbered in
+    # that order, so that a posting says where its set stands by one short number.
+    sets = lines.groupBy("id", "n", "signature").agg(
+        F.min(F.struct("doc_id", "line_no", "text_hash", "line_hash")).alias("at"), F.first("prefix").alias("prefix"))
+    sets = work.save(sets.sort("at", "id").select(F.monotonically_increasing_id().alias("set"), "at", "n", "signature", "prefix"), "sets")
+
+    def postings(of: DataFrame) -> DataFrame:
+        return of.select("set", "n", "signature", F.posexplode("prefix").alias("r", "token"))
 
     def matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Sets of ``later`` postings that nearly repeat one of the ``earlier`` ones."""
-        earlier = earlier.select("token", F.col("at").alias("before"), F.col("n").alias("m"), F.col("r").alias("s"), F.col("signature").alias("other"))
-        pairs = later.join(earlier, "token").where(f"before < at and {_may_match(percent)}")
-        pairs = work.save(pairs.select(F.col("at.id").alias("id"), F.col("before.id").alias("b")).distinct(), "pairs")
-        ids = pairs.select("id").union(pairs.select("b")).distinct()
-        wanted = sets.join(ids, "id").select("id", F.col("at.line_hash").alias("line_hash"))
+        """Sets of ``later`` postings that nearly repeat one of the ``earlier (token, before, m, s, other)`` ones."""
+        pairs = later.join(earlier, "token").where(f"before < set and {_may_match(percent)}")
+        pairs = work.save(pairs.select("set", "before").distinct(), "pairs")
+        ids = pairs.select("set").union(pairs.select("before")).distinct()
+        wanted = sets.join(ids, "set").select("set", F.col("at.line_hash").alias("line_hash"))
         found = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("line_hash", F.xxhash64("line"))
-        texts = work.save(found.join(wanted, "line_hash").groupBy("id").agg(F.first("line").alias("line")), "texts")
-        texts = texts.select("id", F.array_distinct(F.array_remove(F.split(ascii_lower(F.col("line")), SPACE), "")).alias("words"))
-        pairs = pairs.join(texts, "id").join(texts.select(F.col("id").alias("b"), F.col("words").alias("others")), "b")
+        texts = work.save(found.join(wanted, "line_hash").groupBy("set").agg(F.first("line").alias("line")), "texts")
+        texts = texts.select("set", F.array_distinct(F.array_remove(F.split(ascii_lower(F.col("line")), SPACE), "")).alias("words"))
+        pairs = pairs.join(texts, "set").join(texts.select(F.col("set").alias("before"), F.col("words").alias("others")), "before")
         common = F.size(F.array_intersect("words", "others"))
-        return pairs.where(100 * common >= percent * (F.size("words") + F.size("others") - common)).select("id").distinct()
+        return pairs.where(100 * common >= percent * (F.size("words") + F.size("others") - common)).select("set").distinct()
 
     # Most repeats show against the first line with a shared word. That settles large
     # groups of near copies in proportion to their size; only the rest meets all lines.
-    repeats = work.save(matches(postings, shared.select("token", "first.*")), "repeats")
-    rest = postings.join(repeats, F.col("at.id") == repeats["id"], "left_anti")
-    repeats = repeats.union(matches(rest, postings))
-    return sets.join(repeats, "id", "left_anti").groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.line_no").alias("kept"))
+    first = postings(sets).groupBy("token").agg(
+        F.min("set").alias("before"), F.max("set").alias("last"),
+        *(F.min_by(c, "set").alias(name) for c, name in (("n", "m"), ("r", "s"), ("signature", "other"))))
+    repeats = work.save(matches(postings(sets), first.where("last > before").drop("last")), "repeats")
+    rest = postings(sets.join(repeats, "set", "left_anti"))
+    repeats = repeats.union(matches(rest, postings(sets).toDF("before", "m", "other", "s", "token")))
+    return sets.join(repeats, "set", "left_anti").groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.line_no").alias("kept"))
 
 
 def without_repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_PERCENT) -> DataFrame:
