@@ -1,11 +1,12 @@
 """Personal data in text: fixed patterns, then identifiers found by their surroundings.
 
-Addresses, numbers and phones that the fixed rules find are seeds. The words
+Addresses, numbers and phones that the fixed rules find are seeds, and so are long
+hexadecimal strings behind an assignment sign, as keys and tokens are written. The words
 before and after them are lexical patterns; patterns and the identifier-like
 strings they surround form a graph. Confidence moves over it in rounds: a pattern
 is as good as the share of its instances that are confirmed, an instance as good
 as its best pattern. Patterns that end with high confidence mark further
-identifiers of the same kind.
+identifiers of the same kind. A secret counts only where such a pattern surrounds it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from lakelayer.llm.corpus import WORD, Workspace, documents
 from lakelayer.llm.hashing import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = len(KINDS)
 ROUNDS = 3
 #: A pattern needs this many confirmed instances, and this share of all its instances.
 LEAST_INSTANCES = 5
@@ -34,8 +36,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(WORD)
-LIKELY = re.compile(r"@|(?:[0-9].*?){6}", re.DOTALL)
-EDGES = "\"'()[]{}<>,.;:!?"
+#: What may be an identifier: an at sign, six digits, or a long run of letters and digits with a digit.
+LIKELY = re.compile(r"@|(?:[0-9].*?){6}|(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{20}", re.DOTALL)
+HEX_KEY = re.compile(r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}(?![A-Za-z0-9])")
+EDGES = "\"'()[]{}<>,.;:!?#*$%&|"
+#: An assignment sign right before a value, apart from spaces and quotes.
+NAMED = re.compile(r"[A-Za-z0-9_.-]+[=:](?=[\"']?[A-Za-z0-9])")
+ASSIGNED = re.compile(r"[=:][\s\"']*\Z")
 
 
 def _luhn(digits: str) -> bool:
@@ -71,26 +78,40 @@ def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Identifier-like strings with the patterns around them; ``kind`` is null where no rule applies."""
     words = [m.span() for m in TOKEN.finditer(text)]
     shape = lambda part: [re.sub(r"[0-9]", "0", text[a:b].lower()) for a, b in part]
-    taken = sorted(spans, key=lambda s: s[1])
-    out, i = [], 0
+    taken: list[list[int]] = []
+    for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+        if taken and start < taken[-1][2]:
+            taken[-1][2] = max(end, taken[-1][2])
+        else:
+            taken.append([kind, start, end])
+    out, i, at = [], 0, 0
     while i < len(words):
         start, end = words[i]
-        first = i
-        inside = [s for s in taken if s[1] < end and s[2] > start]
-        if inside:
-            kind, start, end = inside[0]
+        first, opening = i, start
+        while at < len(taken) and taken[at][2] <= start:
+            at += 1
+        if at < len(taken) and taken[at][1] < end:
+            kind, start, end = taken[at]
             while i + 1 < len(words) and words[i + 1][0] < end:
                 i += 1
         elif LIKELY.search(text, start, end):
             kind = None
-            while start < end and text[start] in EDGES:
-                start += 1
-            while end > start and text[end - 1] in EDGES:
-                end -= 1
+            key = HEX_KEY.search(text, start, end)
+            if key and ASSIGNED.search(text, words[i - 1][0] if i else start, key.start()):
+                kind, (start, end) = SECRET, key.span()
+            else:
+                # A value may stand behind its name and sign in one word.
+                named = NAMED.match(text, start, end)
+                start = named.end() if named else start
+                while start < end and text[start] in EDGES:
+                    start += 1
+                while end > start and text[end - 1] in EDGES:
+                    end -= 1
         else:
             i += 1
             continue
-        before, after = shape(words[max(0, first - 2):first]), shape(words[i + 1:i + 3])
+        lead = [(opening, start)] if text[opening:start].strip(EDGES) else []
+        before, after = shape([*words[max(0, first - 2):first], *lead][-2:]), shape(words[i + 1:i + 3])
         patterns = [" ".join(["before", *before])] * (len(before) == 2) + [" ".join(["after", *after])] * (len(after) == 2)
         out.append({"kind": kind, "start": start, "end": end, "patterns": patterns,
                     "instance": hashlib.blake2b(text[start:end].lower().encode(), digest_size=16).hexdigest()})
@@ -147,15 +168,15 @@ def find_personal_data(docs: DataFrame, work: Workspace) -> DataFrame:
     """``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans`` per row of ``docs (doc_id, text)``.
 
     The counts and the digest cover what the fixed rules find; ``spans`` holds that
-    and what patterns add, as ``kind:start:end`` in code points. Null and empty texts
+    and what patterns add, secrets included, as ``kind:start:end`` in code points. Null and empty texts
     have no spans. Repeated rows give repeated rows.
     """
     rows = work.save(_scan(docs), "found")
     found = rows.select("row_key", F.explode("found").alias("c")).select("row_key", "c.*").withColumn("pattern", F.explode("patterns"))
     patterns = confident_patterns(found.select("pattern", "instance", "kind"), work).withColumnRenamed("kind", "new")
-    added = found.where("kind is null").join(patterns, "pattern").groupBy("row_key", "start", "end").agg(F.min("new").alias("new"))
+    added = found.where(f"kind is null or kind = {SECRET}").join(patterns, "pattern").where("kind is null or kind = new").groupBy("row_key", "start", "end").agg(F.min("new").alias("new"))
     added = added.groupBy("row_key").agg(F.collect_list(F.struct("new", "start", "end")).alias("added"))
-    names = F.array(*map(F.lit, KINDS))
+    names = F.array(*map(F.lit, [*KINDS, "secret"]))
     fixed = F.transform(F.filter(F.split("fixed", ","), lambda s: s != ""), lambda s: F.struct(
         (F.array_position(names, F.split_part(s, F.lit(":"), F.lit(1))) - 1).cast("int").alias("new"),
         F.split_part(s, F.lit(":"), F.lit(2)).cast("int").alias("start"), F.split_part(s, F.lit(":"), F.lit(3)).cast("int").alias("end")))

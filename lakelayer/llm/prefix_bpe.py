@@ -20,7 +20,11 @@ class PrefixBpe:
 
     def __init__(self, ranks: dict[str, int], halves: Callable[[str], tuple[str, str] | None], strict: bool):
         self._ranks, self._halves, self._strict = ranks, halves, strict
-        self._longest = max(map(len, ranks), default=1)
+        # By a token's last two characters, the lengths to try, longest first.
+        lengths: dict[str, set[int]] = {}
+        for token in ranks:
+            lengths.setdefault(token[-2:], {1}).add(len(token))
+        self._lengths = {tail: sorted(found, reverse=True) for tail, found in lengths.items()}
         self._apart: dict[tuple[str, str], bool] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -45,16 +49,19 @@ class PrefixBpe:
         The lists are reused for the next word; entry ``i`` belongs to the first ``i`` characters.
         """
         last, counts, before = [""], [0], ""
-        ranks, apart, longest = self._ranks, self._apart, self._longest
+        ranks, apart, lengths = self._ranks, self._apart, self._lengths
         for word in words:
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
             del last[shared + 1:], counts[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                for length in lengths.get(word[end - 2:end], (1,)) if end > 1 else (1,):
+                    start = end - length
+                    if start < 0:
+                        continue
                     token = word[start:end]
-                    if end - start > 1 and (token not in ranks or self._halves(token) is None):
+                    if length > 1 and (token not in ranks or self._halves(token) is None):
                         continue
                     if start:
                         pair = (last[start], token)

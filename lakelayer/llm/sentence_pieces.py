@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from lakelayer.llm.hashing import text_slices
 from lakelayer.llm.prefix_bpe import PrefixBpe
 
 MARK = "▁"
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 19
 
 
 class PieceCodec:
@@ -47,7 +49,9 @@ class PieceCodec:
             self._bytes[i] = pieces[i].encode()
         for value, i in byte.items():
             self._bytes[i] = bytes([value])
-        self._known: dict[str, tuple[int, ...]] = {}
+        # Ids of known words as bytes, which join fast, and the words that decoding alters.
+        self._known: dict[str, bytes] = {}
+        self._altered: set[str] = set()
 
     def _halves(self, token: str) -> tuple[str, str] | None:
         """The two parts that the last merge within ``token`` joins."""
@@ -66,27 +70,46 @@ class PieceCodec:
             self._ids[token] = tuple(self._byte_ids[b] for b in token.encode()) if self._byte_ids else (self._unknown,)
         return self._ids[token]
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, keys: set[str]) -> None:
+        """Encode the words behind new ``keys`` and decode them once.
+
+        A key is a word without its mark; parts that start otherwise have a mark put first.
+        """
         if len(self._known) > KNOWN_WORDS:
             self._known.clear()
-        for word, last, _ in self._bpe.walk(sorted(w for w in words if w not in self._known)):
+            self._altered.clear()
+        new = {k[1:] if k.startswith(MARK) else MARK + k: k for k in keys.difference(self._known)}
+        # Runs of spaces have pieces of equal priority, whose order the library decides.
+        spaced = [w for w in new if w.startswith(MARK * 2)]
+        found = ((w, self._library.encode(w[1:].replace(MARK, " "))) for w in spaced)
+        for word, ids in chain(found, self._walk(sorted(new.keys() - set(spaced)))):
+            self._known[new[word]] = array("i", ids).tobytes()
+            if b"".join(map(self._bytes.__getitem__, ids)) != word.encode():
+                self._altered.add(new[word])
+
+    def _walk(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
+        for word, last, _ in self._bpe.walk(words):
             tokens, end = [], len(word)
             while end:
                 tokens.append(last[end])
                 end -= len(last[end])
-            self._known[word] = tuple(chain.from_iterable(map(self._piece_ids, reversed(tokens))))
+            yield word, [i for t in reversed(tokens) for i in self._ids.get(t) or self._piece_ids(t)]
 
-    def encode_batch(self, texts: list[str]) -> list[list[int]]:
+    def encode_batch(self, texts: list[str]) -> tuple[pa.ListArray, list[bool]]:
+        """The ids of each text, and whether decoding them gives back the text."""
         marked = [self._library.normalize(t) if t else "" for t in texts]
-        # Runs of spaces have pieces of equal priority, whose order the library decides.
-        cut = [[MARK + w for w in t[1:].split(MARK)] if t.startswith(MARK) and MARK * 2 not in t and t != MARK
-               else re.findall(f"{MARK}+[^{MARK}]*|[^{MARK}]+", t) for t in marked]
-        words = set(chain.from_iterable(cut))
-        spaced = {w for w in words if w.startswith(MARK * 2)}
-        self._learn(words - spaced)
-        for word in spaced:
-            self._known[word] = tuple(self._library.encode(word[1:].replace(MARK, " ")))
-        return [list(chain.from_iterable(map(self._known.__getitem__, t))) for t in cut]
+        cut = [t[1:].split(MARK) if t.startswith(MARK) and MARK * 2 not in t and t != MARK
+               else [w[1:] if w.startswith(MARK) and not w.startswith(MARK * 2) else MARK + w
+                     for w in re.findall(f"{MARK}+[^{MARK}]*|[^{MARK}]+", t)] for t in marked]
+        self._learn(set(chain.from_iterable(cut)))
+        ids = [b"".join(map(self._known.__getitem__, t)) for t in cut]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        arrays = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        # Where every word decodes to itself, the text does so up to what normalisation changed.
+        same = [(self.decode(arrays[i].as_py()) if not self._altered.isdisjoint(words) else
+                 form.replace(MARK, " ").removeprefix(" ")) == text
+                for i, (text, form, words) in enumerate(zip(texts, marked, cut))]
+        return arrays, same
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts first."""
@@ -113,10 +136,9 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
         for whole in batches:
             for batch in text_slices(whole):
                 texts = [t or "" for t in batch.column("text").to_pylist()]
-                ids = codec.encode_batch(texts)
+                ids, restored = codec.encode_batch(texts)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()),
-                    pa.array([codec.decode(i) == t for i, t in zip(ids, texts)], pa.bool_()),
+                    batch.column("doc_id"), ids, ids.value_lengths().cast(pa.int64()), pa.array(restored, pa.bool_()),
                 ], names=["doc_id", "token_ids", "n_tokens", "restored"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
