@@ -61,10 +61,9 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], quantiles: Sequence[floa
     per distinct value (partial aggregation) and spread over ``buckets`` value
     ranges per column, cut at approximate quantiles (a few split points per
     column, fetched once, so every branch of the plan buckets identically).
-    Running counts inside each range plus the totals of the ranges before it
-    (at most ``columns × buckets`` rows, broadcast) give each distinct value
-    its global ranks; only rows holding a wanted rank reach the final
-    aggregation. Nulls and NaN are ignored. Returns ``name_col, n, q0, q1, ...``.
+    The ranges' totals (at most ``columns × buckets`` rows, broadcast) tell which
+    ranges hold a wanted rank. Only their values are sorted and counted up to
+    find it. Nulls and NaN are ignored. Returns ``name_col, n, q0, q1, ...``.
     """
     spark = df.sparkSession
     parts = buckets or min(1024, max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))))
@@ -81,16 +80,20 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], quantiles: Sequence[floa
         bucket = F.when(F.col("c") == row["c"],
                         F.size(F.filter(cuts, lambda x: x <= F.col("v")))).otherwise(bucket)
     ranged = freq.withColumn("pid", bucket)
-    within = ranged.withColumn("cum", F.sum("k").over(
-        Window.partitionBy("c", "pid").orderBy("v")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     totals = ranged.groupBy("c", "pid").agg(F.sum("k").alias("t"))
     offsets = totals.select(
         "c", "pid",
         F.coalesce(F.sum("t").over(Window.partitionBy("c").orderBy("pid").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("off"),
-        F.sum("t").over(Window.partitionBy("c")).alias("n"))
-    ranks = within.join(F.broadcast(offsets), ["c", "pid"]).select(
+        F.sum("t").over(Window.partitionBy("c")).alias("n"), "t")
+    holds = F.lit(False)
+    for q in quantiles:
+        pos = F.lit(float(q)) * (F.col("n") - 1)
+        holds = holds | ((F.ceil(pos) >= F.col("off")) & (F.floor(pos) < F.col("off") + F.col("t")))
+    within = ranged.join(F.broadcast(offsets.where(holds).drop("t")), ["c", "pid"]).withColumn("cum", F.sum("k").over(
+        Window.partitionBy("c", "pid").orderBy("v")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    ranks = within.select(
         "c", "v", "n", (F.col("cum") + F.col("off") - F.col("k")).alias("first"),
         (F.col("cum") + F.col("off") - 1).alias("last"))
     picks: list[Column] = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelayer.jobs import activity, environment, language, shipping
+from lakelayer.operators.profiling import exact_quantiles
 
 SCALES = ["sf0.001", "odd"]
 
@@ -152,3 +154,18 @@ def test_star_counts_match_each_table(spark, data_dir):
     assert counts["dim_commits"] == activity.commits_dimension(spark, root).count()
     assert set(counts) == {"fact", "dim_event", "dim_actor", "dim_org", "dim_repo",
                            "dim_commits", "dim_payload"}
+
+
+def test_exact_quantiles_over_many_ranges(spark):
+    draw = random.Random(5)
+    rows = [(draw.choice([1.0, 1.0, 7.5, draw.uniform(-50, 50)]), draw.gauss(0, 9) if i % 3 else None) for i in range(2001)]
+    wanted = [0.0, 0.25, 0.5, 0.9, 1.0]
+    found = exact_quantiles(spark.createDataFrame(rows, "a double, b double"), ["a", "b"], wanted, buckets=16).collect()
+    assert len(found) == 2
+    for row in found:
+        values = sorted(r["ab".index(row.column_name)] for r in rows if r["ab".index(row.column_name)] is not None)
+        assert row.n == len(values)
+        for i, q in enumerate(wanted):
+            low = int(q * (len(values) - 1))
+            high = min(low + 1, len(values) - 1)
+            assert row[f"q{i}"] == pytest.approx(values[low] + (q * (len(values) - 1) - low) * (values[high] - values[low]))
