@@ -10,7 +10,9 @@ lines' full word sets. Everything is DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelayer.llm.corpus import SPACE, WORD, Workspace, ascii_lower, documents
@@ -18,6 +20,8 @@ from lakelayer.llm.corpus import SPACE, WORD, Workspace, ascii_lower, documents
 SIMILARITY_PERCENT = 80
 #: Words are counted in this many buckets; only the order of tokens depends on it.
 RARITY_BUCKETS = 1 << 17
+#: Turns in which the words of all lines are compared.
+TURNS = 3
 
 
 def _words(line: Column) -> Column:
@@ -39,7 +43,22 @@ def _may_match(percent: int) -> str:
     """Whether sets of sizes n and m whose first shared word is at places r and s can be this similar."""
     return (f"100 * least(n, m) >= {percent} * greatest(n, m)"
             f" and {100 + percent} * least(n - r, m - s) >= {percent} * (n + m)"
-            f" and {100 + percent} * bit_count(signature ^ other) <= {100 - percent} * (n + m)")
+            f" and {100 + percent} * bit_count(signature ^ other) <= {100 - percent} * (n + m)"
+            f" and (half = 0 or half2 = 0 or {100 + percent} * (bit_count(half ^ half2)"
+            f" + bit_count(signature ^ other ^ half ^ half2)) <= {100 - percent} * (n + m))")
+
+
+def _probably_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose hash ``key`` is in ``wanted``, and few others, without moving the rest of them.
+
+    All executors get a bit map of the wanted hashes, of at most 8 MB.
+    """
+    words = min(1 << 20, max(1 << 10, 1 << (wanted.count() // 8).bit_length()))
+    slot = F.shiftright(key, 6).bitwiseAND(F.lit(words - 1))
+    bit = F.expr(f"shiftleft(1L, cast({key} & 63 as int))")
+    bits = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    held = rows.withColumn("_slot", slot).join(F.broadcast(bits), "_slot")
+    return held.where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
 
 
 def repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_PERCENT,
@@ -59,38 +78,49 @@ def repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_P
     lines = lines.withColumn("tokens", F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), token))))
     n = F.size("tokens")
     signature = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, cast(t & 63 as int)))")
+    # Large sets fill 64 bits, so half of their words also sign apart: that makes 128.
+    half = F.expr("if(size(tokens) < 64, 0L, aggregate(filter(tokens, t -> (t & 64) = 0), 0L, (bits, t) -> bits ^ shiftleft(1L, cast(t & 63 as int))))")
     lines = lines.select("doc_id", "text_hash", "line_no", F.xxhash64("line").alias("line_hash"), F.xxhash64("tokens").alias("id"),
-                         n.alias("n"), signature.alias("signature"), F.slice("tokens", F.lit(1), n - F.ceil(n * percent / F.lit(100.0)).cast("int") + 1).alias("prefix"))
+                         n.alias("n"), signature.alias("signature"), half.alias("half"), F.slice("tokens", F.lit(1), n - F.ceil(n * percent / F.lit(100.0)).cast("int") + 1).alias("prefix"))
+    # Postings carry the leading half of a token; words that share it are told apart when pairs are confirmed.
+    lines = lines.withColumn("prefix", F.transform("prefix", lambda t: F.shiftright(t, 32).cast("int")))
     # Equal sets are one node, which stands where it occurs first. Nodes are numbered in
     # that order, so that a posting says where its set stands by one short number.
-    sets = lines.groupBy("id", "n", "signature").agg(
+    sets = lines.groupBy("id", "n", "signature", "half").agg(
         F.min(F.struct("doc_id", "line_no", "text_hash", "line_hash")).alias("at"), F.first("prefix").alias("prefix"))
-    sets = work.save(sets.sort("at", "id").select(F.monotonically_increasing_id().alias("set"), "at", "n", "signature", "prefix"), "sets")
+    sets = work.save(sets.sort("at", "id").select(F.monotonically_increasing_id().alias("set"), "at", "n", "signature", "half", "prefix"), "sets")
 
     def postings(of: DataFrame) -> DataFrame:
-        return of.select("set", "n", "signature", F.posexplode("prefix").alias("r", "token"))
+        return of.select("set", "n", "signature", "half", F.posexplode("prefix").alias("r", "token"))
+
+    def candidates(pairs: DataFrame) -> DataFrame:
+        return work.save(pairs.where(f"before < set and {_may_match(percent)}").select("set", "before").distinct(), "pairs")
 
-    def matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Sets of ``later`` postings that nearly repeat one of the ``earlier (token, before, m, s, other)`` ones."""
-        pairs = later.join(earlier, "token").where(f"before < set and {_may_match(percent)}")
-        pairs = work.save(pairs.select("set", "before").distinct(), "pairs")
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The sets of ``pairs (set, before)`` that do nearly repeat the one before."""
         ids = pairs.select("set").union(pairs.select("before")).distinct()
-        wanted = sets.join(ids, "set").select("set", F.col("at.line_hash").alias("line_hash"))
+        wanted = work.save(sets.join(ids, "set").select("set", F.col("at.line_hash").alias("line_hash")), "wanted")
         found = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("line_hash", F.xxhash64("line"))
-        texts = work.save(found.join(wanted, "line_hash").groupBy("set").agg(F.first("line").alias("line")), "texts")
+        found = _probably_in(found, wanted, "line_hash").join(wanted, "line_hash")
+        texts = work.save(found.groupBy("set").agg(F.first("line").alias("line")), "texts")
         texts = texts.select("set", F.array_distinct(F.array_remove(F.split(ascii_lower(F.col("line")), SPACE), "")).alias("words"))
         pairs = pairs.join(texts, "set").join(texts.select(F.col("set").alias("before"), F.col("words").alias("others")), "before")
         common = F.size(F.array_intersect("words", "others"))
-        return pairs.where(100 * common >= percent * (F.size("words") + F.size("others") - common)).select("set").distinct()
+        repeats = pairs.where(100 * common >= percent * (F.size("words") + F.size("others") - common))
+        return work.save(repeats.select("set").distinct(), "repeats")
 
     # Most repeats show against the first line with a shared word. That settles large
     # groups of near copies in proportion to their size; only the rest meets all lines.
-    first = postings(sets).groupBy("token").agg(
-        F.min("set").alias("before"), F.max("set").alias("last"),
-        *(F.min_by(c, "set").alias(name) for c, name in (("n", "m"), ("r", "s"), ("signature", "other"))))
-    repeats = work.save(matches(postings(sets), first.where("last > before").drop("last")), "repeats")
-    rest = postings(sets.join(repeats, "set", "left_anti"))
-    repeats = repeats.union(matches(rest, postings(sets).toDF("before", "m", "other", "s", "token")))
+    first = F.first(F.struct(F.col("set").alias("before"), F.col("n").alias("m"), F.col("r").alias("s"), F.col("signature").alias("other"), F.col("half").alias("half2")))
+    met = postings(sets).withColumn("first", first.over(Window.partitionBy("token").orderBy("set")))
+    repeats = confirmed(candidates(met.select("set", "n", "r", "signature", "half", "first.*")))
+    # The words are taken in turns, so that the executors' disks hold a part of the postings at a time.
+    rest, found = postings(sets.join(repeats, "set", "left_anti")), []
+    for turn in range(TURNS):
+        now = F.pmod("token", F.lit(TURNS)) == turn
+        earlier = postings(sets).where(now).toDF("before", "m", "other", "half2", "s", "token")
+        found.append(candidates(rest.where(now).join(earlier, "token")))
+    repeats = repeats.union(confirmed(reduce(DataFrame.union, found).distinct()))
     return sets.join(repeats, "set", "left_anti").groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.line_no").alias("kept"))
 
 

@@ -58,6 +58,28 @@ def test_lines_go_when_an_earlier_one_is_similar(spark, work):
     assert got == {1: (f"{line}\nunique thing", 2, 0), 2: ("other line here\n", 4, 2), 3: (None, 0, 0), 4: ("", 1, 0)}
 
 
+def test_only_wanted_lines_are_moved(spark):
+    rows = spark.range(20_000).selectExpr("xxhash64(id) as h", "id")
+    got = [r.id for r in lines._probably_in(rows, rows.where("id % 100 = 0"), "h").collect()]
+    assert set(range(0, 20_000, 100)) <= set(got) and len(got) == len(set(got)) < 2_000
+
+
+def test_long_unlike_lines_are_told_apart_without_their_texts(spark):
+    pairs = []
+
+    class Watched(Workspace):
+        def save(self, df, name):
+            saved = super().save(df, name)
+            if name == "pairs":
+                pairs.append(saved.count())
+            return saved
+
+    random = np.random.default_rng(3)
+    rows = docs(spark, *((i, " ".join(f"v{x}" for x in random.permutation(400)[:160]), "a") for i in range(60)))
+    assert {r.n_removed for r in lines.without_repeated_lines(rows, Watched(spark, "tests")).collect()} == {0}
+    assert sum(pairs) < 100
+
+
 def test_line_dedup_equals_comparing_all_lines(spark, work):
     random = np.random.default_rng(5)
     made = [[f"v{int(x)}" for x in random.zipf(1.3, size=size) % 400] for size in random.integers(1, 90, size=60)]
