@@ -61,25 +61,36 @@ def air_feed_stream(spark: SparkSession, source: str, bronze_path: str, silver_p
     """Land the raw air feed and keep its hourly silver readings current.
 
     Every line of an arriving file becomes a bronze row with its file's path, unchanged.
-    The silver readings of the days that a batch touches are then rebuilt from bronze, so
-    late and repeated records fall into place whatever the order of files. Lines that
-    are no records stay in bronze only.
+    Once all are in, the silver readings of the days they touch are rebuilt from bronze, so
+    late and repeated records fall into place whatever the order of files, and a day is
+    rebuilt once however many batches touch it. A run that stops before that leaves it to
+    the next one. Lines that are no records stay in bronze only.
     """
     parts = [F.coalesce(F.col(f"record.{c}").cast("string"), F.lit("none")) for c in air.CALENDAR[:3]]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, batch_id: int) -> None:
         landed = batch.withColumn("record", F.from_json("value", AIR_RECORD)).select("file", "value", F.concat_ws("-", *parts).alias("day"))
         write_load(landed, bronze_path, batch_id, ["day"])
-        days = [r[0] for r in landed.select("day").distinct().collect()]
-        bronze = spark.read.schema("file string, value string, day string, load bigint").parquet(bronze_path)
-        records = bronze.where(F.col("day").isin(days)).select("day", F.from_json("value", AIR_RECORD).alias("r")).select("r.*", "day")
-        write_partitioned(air.readings_from_records(records, ["day"]), silver_path, ["day"], dynamic=True)
 
     reader = spark.readStream.format("text").option("latestFirst", "false").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(source).select(F.col("_metadata.file_path").alias("file"), "value")
-    run_to_end(lines.writeStream.foreachBatch(each_batch(merge)), checkpoint)
+    run_to_end(lines.writeStream.foreachBatch(land), checkpoint)
+    like = spark.createDataFrame([], "file string, value string, day string, load bigint")
+    bronze = read_if_exists(spark, bronze_path, like)
+    if bronze is None:
+        return
+    log = f"{silver_path}/_published"
+    done = read_if_exists(spark, log, spark.createDataFrame([], "load bigint"))
+    since = -1 if done is None else done.agg(F.max("load")).first()[0]
+    # Both are partition columns, so this opens no more than the new loads' files.
+    pending = bronze.where(F.col("load") > since).groupBy("day").agg(F.max("load").alias("load")).collect()
+    if pending:
+        touched = bronze.where(F.col("day").isin([r["day"] for r in pending]))
+        records = touched.select("day", F.from_json("value", AIR_RECORD).alias("r")).select("r.*", "day")
+        write_partitioned(air.readings_from_records(records, ["day"]), silver_path, ["day"], dynamic=True)
+        spark.createDataFrame([(max(r["load"] for r in pending),)], "load bigint").write.mode("append").parquet(log)
 
 
 def notice_landing_stream(spark: SparkSession, source: str, gold_root: str, checkpoint: str, *,

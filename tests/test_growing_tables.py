@@ -109,6 +109,18 @@ def test_the_air_feed_takes_late_and_repeated_records(spark, tmp_dir):
     assert {os.path.basename(r["file"]) for r in bronze.collect()} == {"a.json", "b.json", "c.json", "d.json"}
 
 
+def test_the_air_feed_rebuilds_a_day_once_for_many_batches(spark, tmp_dir, monkeypatch):
+    feed, written, write = f"{tmp_dir}/feed", [], streams.write_partitioned
+    monkeypatch.setattr(streams, "write_partitioned", lambda df, path, *a, **k: (written.append(path), write(df, path, *a, **k)))
+    os.makedirs(feed)
+    for hour in range(3):
+        with open(f"{feed}/{hour}.json", "w") as f:
+            f.write(json.dumps({"location": "A", "utc_year": 2022, "utc_month": 8, "utc_day": 1, "utc_hour": hour, "parameter": "co", "value": 1}))
+    for _ in range(2):
+        streams.air_feed_stream(spark, feed, f"{tmp_dir}/bronze", f"{tmp_dir}/silver", f"{tmp_dir}/checkpoint", max_files_per_trigger=1)
+    assert spark.read.parquet(f"{tmp_dir}/silver").count() == 3 and written == [f"{tmp_dir}/silver"]
+
+
 def test_gold_refresh_by_modification_time(spark, data_dir, tmp_dir):
     root = os.path.join(data_dir, "sf0.001")
     readings = environment.readings(spark, root)
