@@ -25,7 +25,7 @@ def words(text: Column | str) -> Column:
 
 def text_id(text: Column | str) -> Column:
     """A short stand-in for a text, by which its label is joined back."""
-    return F.sha1(text)
+    return F.unhex(F.sha1(text))
 
 
 @dataclass(frozen=True)
@@ -70,4 +70,5 @@ def train_word_profiles(docs: DataFrame, text_col: str = "text", label_col: str
 def detect_language(df: DataFrame, text_col: str, profiles: WordProfiles, out_col: str = "language") -> DataFrame:
     """Add ``out_col`` with the best language of ``text_col`` (null if no known word; ties go to the smallest code)."""
     found = profiles.labels(df, text_col).toDF("_text", out_col)
-    return df.join(found, text_id(df[text_col]) == found["_text"], "left").drop("_text")
+    # As a column of its own the id can travel without the text, where no one reads that.
+    return df.withColumn("_id", text_id(df[text_col])).join(found, F.col("_id") == F.col("_text"), "left").drop("_id", "_text")

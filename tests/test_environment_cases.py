@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,6 +185,15 @@ def test_language_model_holds_out_ninety_percent(spark, data_dir):
     assert sum(r.correct for r in rows) >= 0.9 * sum(r.documents for r in rows)
 
 
+def test_texts_stay_behind_when_labels_are_joined(spark):
+    from lakelayer.operators.language import detect_language, train_word_profiles
+    docs = spark.createDataFrame([("the cat", "en"), ("die Katze", "de"), ("the cat", "en")], "text string, lang string")
+    labelled = detect_language(docs, "text", train_word_profiles(docs), "found").select("lang", "found")
+    assert sorted(map(tuple, labelled.collect())) == [("de", "de"), ("en", "en"), ("en", "en")]
+    plan = labelled._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if re.search(r"Join.*sha1", line)]
+
+
 def test_language_labels_and_unknown_text(spark, data_dir):
     from lakelayer.jobs import language
     profiles = language.train(spark, os.path.join(data_dir, "sf0.01"))
