@@ -10,6 +10,7 @@ lines' full word sets. Everything is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,8 +21,8 @@ from lakelayer.llm.corpus import SPACE, WORD, Workspace, ascii_lower, documents
 SIMILARITY_PERCENT = 80
 #: Words are counted in this many buckets; only the order of tokens depends on it.
 RARITY_BUCKETS = 1 << 17
-#: Turns in which the words of all lines are compared.
-TURNS = 3
+#: Turns in which the words of all lines are compared, so that the executors' disks hold a part of them at a time.
+TURNS = 4
 
 
 def _words(line: Column) -> Column:
@@ -90,11 +91,17 @@ def repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_P
         F.min(F.struct("doc_id", "line_no", "text_hash", "line_hash")).alias("at"), F.first("prefix").alias("prefix"))
     sets = work.save(sets.sort("at", "id").select(F.monotonically_increasing_id().alias("set"), "at", "n", "signature", "half", "prefix"), "sets")
 
-    def postings(of: DataFrame) -> DataFrame:
-        return of.select("set", "n", "signature", "half", F.posexplode("prefix").alias("r", "token"))
+    def candidates(meet: Callable[[Callable[[DataFrame], DataFrame]], DataFrame]) -> DataFrame:
+        """The pairs that may match of those that ``meet(postings)`` makes, turn by turn."""
+        found = []
+        for turn in range(TURNS):
+            def postings(of: DataFrame) -> DataFrame:
+                words = of.select("set", "n", "signature", "half", F.posexplode("prefix").alias("r", "token"))
+                return words.where(F.pmod("token", F.lit(TURNS)) == turn)
 
-    def candidates(pairs: DataFrame) -> DataFrame:
-        return work.save(pairs.where(f"before < set and {_may_match(percent)}").select("set", "before").distinct(), "pairs")
+            pairs = meet(postings).where(f"before < set and {_may_match(percent)}")
+            found.append(work.save(pairs.select("set", "before").distinct(), "pairs"))
+        return reduce(DataFrame.union, found).distinct()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The sets of ``pairs (set, before)`` that do nearly repeat the one before."""
@@ -112,15 +119,11 @@ def repeated_lines(docs: DataFrame, work: Workspace, percent: int = SIMILARITY_P
     # Most repeats show against the first line with a shared word. That settles large
     # groups of near copies in proportion to their size; only the rest meets all lines.
     first = F.first(F.struct(F.col("set").alias("before"), F.col("n").alias("m"), F.col("r").alias("s"), F.col("signature").alias("other"), F.col("half").alias("half2")))
-    met = postings(sets).withColumn("first", first.over(Window.partitionBy("token").orderBy("set")))
-    repeats = confirmed(candidates(met.select("set", "n", "r", "signature", "half", "first.*")))
-    # The words are taken in turns, so that the executors' disks hold a part of the postings at a time.
-    rest, found = postings(sets.join(repeats, "set", "left_anti")), []
-    for turn in range(TURNS):
-        now = F.pmod("token", F.lit(TURNS)) == turn
-        earlier = postings(sets).where(now).toDF("before", "m", "other", "half2", "s", "token")
-        found.append(candidates(rest.where(now).join(earlier, "token")))
-    repeats = repeats.union(confirmed(reduce(DataFrame.union, found).distinct()))
+    repeats = confirmed(candidates(lambda postings: postings(sets).withColumn("first", first.over(Window.partitionBy("token").orderBy("set")))
+                                   .select("set", "n", "r", "signature", "half", "first.*")))
+    rest = sets.join(repeats, "set", "left_anti")
+    repeats = repeats.union(confirmed(candidates(
+        lambda postings: postings(rest).join(postings(sets).toDF("before", "m", "other", "half2", "s", "token"), "token"))))
     return sets.join(repeats, "set", "left_anti").groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.line_no").alias("kept"))
 
 

@@ -80,6 +80,20 @@ def test_long_unlike_lines_are_told_apart_without_their_texts(spark):
     assert sum(pairs) < 100
 
 
+def test_all_words_of_lines_are_compared_in_turns(spark):
+    saved = []
+
+    class Watched(Workspace):
+        def save(self, df, name):
+            saved.append(name)
+            return super().save(df, name)
+
+    rows = docs(spark, (1, words(0, 10), "a"), (2, words(0, 10) + " more", "a"), (3, words(50, 10), "a"))
+    assert {r.doc_id: r.n_removed for r in lines.without_repeated_lines(rows, Watched(spark, "tests")).collect()} == {1: 0, 2: 1, 3: 0}
+    # Once against the first line with a shared word, once against all lines.
+    assert saved.count("pairs") == 2 * lines.TURNS
+
+
 def test_line_dedup_equals_comparing_all_lines(spark, work):
     random = np.random.default_rng(5)
     made = [[f"v{int(x)}" for x in random.zipf(1.3, size=size) % 400] for size in random.integers(1, 90, size=60)]
