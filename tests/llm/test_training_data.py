@@ -196,6 +196,18 @@ def test_words_after_a_frequent_word_are_dealt_out_by_longer_contexts():
     assert len(set(zip(before[:, 1].tolist(), spread.tolist()))) == len(set(before[:, 1].tolist()))
 
 
+def test_what_is_learned_of_many_texts_returns_in_few_rows(spark):
+    # The words of 300 texts are dealt over 50 shards; the last ten texts are there twice.
+    texts = [(i, i % 10 == 0, words(i, 60)) for i in range(300)]
+    rows = spark.createDataFrame([*texts, *texts[-10:]], "row_key bigint, held_out boolean, text string").coalesce(1)
+    none = np.zeros(0, np.uint64)
+    learned = language_model._learned(rows, (none, none), np.ones(language_model.CLASSES), 50)
+    assert learned.count() <= 50
+    sums = language_model._by_text(learned.union(learned)).collect()
+    assert sorted(r.row_key for r in sums) == list(range(300)) and all(61 * -6 < r.learned < 0 for r in sums)
+    assert [r.learned for r in language_model._by_text(learned).sort("row_key").collect()] == pytest.approx([r.learned for r in sorted(sums)])
+
+
 def test_personal_data_by_rule_and_by_surroundings(spark, work):
     known = [(i, f"please write to my address user{i}@example.com if you can", "a") for i in range(60)]
     rows = docs(spark, *known, (100, "please write to my address user7.example@localhost if you can", "a"),
