@@ -1,13 +1,14 @@
 """Mine phrases whose words keep company more often than chance, per language.
 
-Only windows of the longest phrase length are counted: a word with the words that
-follow it, padded where its piece of text ends. ROLLUP then sums them over ever
-shorter prefixes, which gives the count of every shorter phrase too.
-
-A phrase can only be frequent if its words and neighbouring pairs are. Words are
-counted first, then pairs of frequent words; windows end before an infrequent pair.
-Frequent ones are remembered as bits in a table of fixed size. A bit set by chance
-costs some extra rows and never a wrong count.
+A phrase can only be frequent if all shorter ones in it are. Words are counted first,
+then every pair and every three neighbours of frequent words. Longer windows of words,
+padded where a piece of text ends, are made only where all three neighbours are
+frequent, which leaves few of them at any corpus size. (Pairs would not do: the larger a
+corpus, the more of them are frequent by chance.) Sums over the windows' prefixes give
+the counts of all phrases from three words on.
+
+Frequent words and threes are remembered as bits in tables of fixed size. A bit set by
+chance costs some extra rows and never a wrong count.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ PER_LANGUAGE = 2000
 #: Percentage of a phrase's count from which a longer phrase replaces it.
 COVERED_PERCENT = 100
 NO_LANGUAGE = "und"
-#: Bits of the tables of frequent words and pairs: 8 MB each, at any corpus size.
+#: Bits of the tables of frequent words and threes: 8 MB each, at any corpus size.
 FILTER_BITS = 1 << 26
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -42,7 +43,7 @@ _GAPS = _BREAKS.copy()
 _GAPS[[0x20, 0x09]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_PAIR = np.uint64(0x9E3779B97F4A7C15)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words:
@@ -67,10 +68,6 @@ class Words:
         return np.maximum(mix(word_hashes(self.distinct)[0] ^ own), np.uint64(1))
 
 
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * _PAIR + second)
-
-
 def _known(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at = keys & np.uint64(8 * len(bits) - 1)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -118,47 +115,53 @@ def count_words(docs: DataFrame, seed: int = 0) -> DataFrame:
     return _counted(docs, words, "lang string, word string, key bigint, n bigint").groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
 
-def count_phrases(docs: DataFrame, words: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT,
+def count_phrases(docs: DataFrame, words: DataFrame, work: Workspace, longest: int = LONGEST, least: int = LEAST_COUNT,
                   seed: int = 0, filter_bits: int = FILTER_BITS) -> DataFrame:
     """``lang, words, f`` of all phrases of up to ``longest`` words that occur ``least`` times; words are keys."""
-    common = _frequent_bits(words.where(F.col("n") >= least), filter_bits)
-
-    def neighbours(found: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's key, 0 for infrequent ones, and whether the next one is frequent too and in its piece."""
-        own = np.where(_known(common, keys), keys, np.uint64(0))[found.number]
-        return own, (own[:-1] != 0) & (own[1:] != 0) & (found.piece[1:] == found.piece[:-1])
+    frequent = words.where(F.col("n") >= least)
+    common = _frequent_bits(frequent, filter_bits)
 
-    def pairs(lang: str, texts: pa.Array) -> pa.Table:
+    def neighbours(lang: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's key, 0 for infrequent ones; where pairs and threes of frequent words start, and the threes' keys."""
         found = Words(texts)
-        own, joined = neighbours(found, found.keys(lang, seed))
-        at = np.flatnonzero(joined)
-        return _grouped({"key": _pair_keys(own[at], own[at + 1])})
-
-    found_pairs = _counted(docs, pairs, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    common_pairs = _frequent_bits(found_pairs.where(F.col("n") >= least), filter_bits)
+        keys = found.keys(lang, seed)
+        own = np.where(_known(common, keys), keys, np.uint64(0))[found.number]
+        joined = (own[:-1] != 0) & (own[1:] != 0) & (found.piece[1:] == found.piece[:-1])
+        threes = np.flatnonzero(joined[:-1] & joined[1:])
+        return own, np.flatnonzero(joined), threes, mix(mix(own[threes] * _STEP + own[threes + 1]) * _STEP + own[threes + 2])
+
+    def short(lang: str, texts: pa.Array) -> pa.Table:
+        own, pairs, threes, keys = neighbours(lang, texts)
+        # 0 is the key of no word, so that threes stay apart from pairs.
+        return pa.concat_tables([_grouped({"w0": own[pairs], "w1": own[pairs + 1]}),
+                                 _grouped({"w0": np.zeros_like(keys), "w1": keys})])
+
+    found = _counted(docs, short, "w0 bigint, w1 bigint, n bigint").groupBy("w0", "w1").agg(F.sum("n").alias("f"))
+    found = work.save(found.where(F.col("f") >= least), "short")
+    common_threes = _frequent_bits(found.where("w0 = 0").select(F.col("w1").alias("key")), filter_bits)
     leads = [f"w{i}" for i in range(longest)]
 
     def windows(lang: str, texts: pa.Array) -> pa.Table:
-        found = Words(texts)
-        own, joined = neighbours(found, found.keys(lang, seed))
-        at = np.flatnonzero(joined)
-        joined[at] = _known(common_pairs, _pair_keys(own[at], own[at + 1]))
-        start = np.flatnonzero(own)
-        columns, last = {leads[0]: own[start]}, len(own) - 1
-        for i, lead in enumerate(leads[1:]):
-            # What has ended stays padded: 0 is the key of no word.
-            place = start + i
-            goes_on = (columns[leads[i]] != 0) & (place < last)
-            goes_on[goes_on] = joined[place[goes_on]]
-            columns[lead] = np.where(goes_on, own[np.minimum(place + 1, last)], np.uint64(0))
-        table = _grouped(columns)
-        return table.add_column(0, "lang", pa.array([lang] * len(table), pa.string()))
-
-    longest_windows = _counted(docs, windows, f"lang string, {', '.join(f'{c} bigint' for c in leads)}, n bigint")
-    prefixes = longest_windows.rollup("lang", *leads).agg(F.sum("n").alias("f"))
-    # A prefix that ends in padding is a shorter phrase at the end of its piece, counted with its own length.
-    ends = F.coalesce(*leads[::-1])
-    return prefixes.where((ends != 0) & (F.col("f") >= least)).select("lang", F.array_compact(F.array(*leads)).alias("words"), "f")
+        own, _, threes, keys = neighbours(lang, texts)
+        linked = np.zeros(len(own), dtype=bool)
+        linked[threes] = _known(common_threes, keys)
+        start = np.flatnonzero(linked)
+        columns, goes_on = {lead: own[start + i] for i, lead in enumerate(leads[:3])}, True
+        for i, lead in enumerate(leads[3:], 3):
+            # A word belongs to the window if the three that end with it are frequent, and all before.
+            goes_on &= linked[np.minimum(start + i - 2, len(own) - 1)]
+            columns[lead] = np.where(goes_on, own[np.minimum(start + i, len(own) - 1)], np.uint64(0))
+        return _grouped(columns)
+
+    phrases = found.where("w0 != 0").select(F.array("w0", "w1").alias("words"), "f")
+    if longest > 2:
+        counts = _counted(docs, windows, f"{', '.join(f'{c} bigint' for c in leads)}, n bigint").rollup(*leads).agg(F.sum("n").alias("f"))
+        # A prefix that ends in padding is a shorter phrase, counted with its own length.
+        counts = counts.where((F.coalesce(*leads[::-1]) != 0) & F.col("w2").isNotNull() & (F.col("f") >= least))
+        phrases = phrases.union(counts.select(F.array_compact(F.array(*leads)), "f"))
+    # No two words share a key, whatever their languages.
+    phrases = phrases.join(frequent.select("lang", "key"), F.col("words")[0] == F.col("key")).select("lang", "words", "f")
+    return phrases.union(frequent.select("lang", F.array("key"), "n"))
 
 
 def _part(start: Column | int, length: Column | int) -> Column:
@@ -184,7 +187,7 @@ def collocations(docs: DataFrame, work: Workspace, longest: int = LONGEST, least
         # Keys stand for words from here on, so no two words may share one.
         if words.groupBy("key").count().where("count > 1").isEmpty():
             break
-    phrases = work.save(count_phrases(docs, words, longest, least, seed, filter_bits), "phrases")
+    phrases = work.save(count_phrases(docs, words, work, longest, least, seed, filter_bits), "phrases")
     size = F.size("words")
 
     longer = phrases.where(size > 2)

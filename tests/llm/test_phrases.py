@@ -52,6 +52,24 @@ def test_collocations_equal_a_plain_version(spark):
         assert sorted(map(tuple, found.collect())) == _plain(docs, longest, least, most, covered)
 
 
+def test_counted_rows_grow_with_the_texts(spark, monkeypatch):
+    """Pairs that become frequent by chance in a larger corpus must not add windows of their own."""
+    counted, made = phrases._counted, []
+
+    def noted(*args):
+        rows = counted(*args)
+        made.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(phrases, "_counted", noted)
+    random = Random(3)
+    for n in (3_000, 15_000):
+        docs = spark.createDataFrame([("en", " ".join(f"w{random.randrange(30)}" for _ in range(n)))], "lang string, text string")
+        phrases.collocations(docs, Workspace(spark, "t"), least=8).collect()
+    passes = len(made) // 2
+    assert all(large <= 6 * small for small, large in zip(made[:passes], made[passes:]))
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "lang string, text string")
     assert phrases.collocations(none, Workspace(spark, "t")).count() == 0
